@@ -105,3 +105,188 @@ def approx_games_per_model(spark: SparkSession, folder: str) -> DataFrame:
 def model_usage_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
     t = GameTables(spark, folder)
     return perf.model_usage_by_cohort(t.actions(), perf.player_results(t.players(), t.episodes()))
+
+
+# --- timeline -----------------------------------------------------------------
+
+def _timeline_parts(spark: SparkSession, folder: str, with_players: bool = False):
+    from duskfall.plans.timeline import TimelineParts
+    t = GameTables(spark, folder)
+    return TimelineParts(t.actions(), t.events(), t.players() if with_players else None)
+
+
+def build_game_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    return _timeline_parts(spark, folder, True).timeline()
+
+
+def episode_timeline(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.timeline import episode_timeline as serve
+    return serve(build_game_timeline(spark, folder))
+
+
+def timeline_chart_layers(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.timeline import timeline_layers
+    return timeline_layers(build_game_timeline(spark, folder))
+
+
+def match_action_telemetry(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import timeline as tl
+    t = GameTables(spark, folder)
+    return tl.match_action_telemetry(t.actions(), t.events())
+
+
+def telemetry_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import timeline as tl
+    t = GameTables(spark, folder)
+    return tl.telemetry_match_rate(tl.match_action_telemetry(t.actions(), t.events()))
+
+
+def order_sessions(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import timeline as tl
+    fields = tl.event_fields(GameTables(spark, folder).events())
+    return tl.order_sessions_report(tl.order_sessions(fields))
+
+
+def protocol_slots(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import timeline as tl
+    fields = tl.event_fields(GameTables(spark, folder).events())
+    return tl.protocol_slots(tl.order_sessions(fields))
+
+
+def action_rounds(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.timeline import action_rounds_report
+    return action_rounds_report(_timeline_parts(spark, folder).rounds)
+
+
+def action_markers(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.timeline import action_markers_report
+    return action_markers_report(_timeline_parts(spark, folder).action_markers)
+
+
+def outcome_events(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import timeline as tl
+    fields = tl.event_fields(GameTables(spark, folder).events())
+    return tl.outcome_events_report(tl.outcome_events(fields))
+
+
+def outcome_markers(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import timeline as tl
+    fields = tl.event_fields(GameTables(spark, folder).events())
+    return tl.outcome_markers_report(
+        tl.outcome_markers(tl.outcome_events(fields), tl.order_sessions(fields)))
+
+
+def timeline_group_order(spark: SparkSession, folder: str) -> DataFrame:
+    return _timeline_parts(spark, folder).groups
+
+
+def roster_anchors(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.timeline import roster_anchors_report
+    return roster_anchors_report(_timeline_parts(spark, folder, True).anchors())
+
+
+# --- reports --------------------------------------------------------------------
+
+def _record_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    t = GameTables(spark, folder)
+    return {"episodes": t.episodes(), "players": t.players(), "actions": t.actions(),
+            "events": t.events()}
+
+
+def dataset_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.dataset_counts(_record_tables(spark, folder))
+
+
+def episode_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    t = GameTables(spark, folder)
+    return reports.episode_summary(t.episodes(), t.players(), t.actions(), t.events())
+
+
+def duplicate_record_keys(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.duplicate_record_keys(_record_tables(spark, folder))
+
+
+def action_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.action_type_counts(GameTables(spark, folder).actions())
+
+
+def failed_actions(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.failed_actions(GameTables(spark, folder).actions())
+
+
+def orphan_actions(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    t = GameTables(spark, folder)
+    return reports.orphan_actions(t.actions(), t.players())
+
+
+def public_transcript(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.public_transcript(GameTables(spark, folder).events())
+
+
+def vote_records(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.vote_records(GameTables(spark, folder).events())
+
+
+def vote_target_counts(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.vote_target_counts(reports.vote_records(GameTables(spark, folder).events()))
+
+
+def elimination_log(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports, timeline
+    t = GameTables(spark, folder)
+    outcomes = timeline.outcome_events(timeline.event_fields(t.events()))
+    return reports.elimination_log(outcomes, t.players())
+
+
+def check_initial_roles(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    t = GameTables(spark, folder)
+    return reports.check_initial_roles(t.events(), t.players())
+
+
+def usage_totals(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.usage_totals(GameTables(spark, folder).actions())
+
+
+def failed_action_rate_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    t = GameTables(spark, folder)
+    return reports.failed_action_rate_by_model(t.actions(), t.players())
+
+
+def token_usage_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    t = GameTables(spark, folder)
+    return reports.token_usage_quantiles(t.actions(), t.players())
+
+
+def village_vote_accuracy(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    t = GameTables(spark, folder)
+    return reports.village_vote_accuracy(reports.vote_records(t.events()), t.players())
+
+
+def parse_event_times(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.parse_event_times(GameTables(spark, folder).events())
+
+
+def episode_time_span(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.episode_time_span(reports.parse_event_times(GameTables(spark, folder).events()))
+
+
+def record_expectations(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    t = GameTables(spark, folder)
+    return reports.record_expectations(t.episodes(), t.players(), t.events())

@@ -290,3 +290,80 @@ def record_expectations(spark: SparkSession, folder: str) -> DataFrame:
     from duskfall.plans import reports
     t = GameTables(spark, folder)
     return reports.record_expectations(t.episodes(), t.players(), t.events())
+
+
+# --- raw episode files -----------------------------------------------------------
+
+def _listing(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.sources.files import from_listing
+    return from_listing(GameTables(spark, folder).files())
+
+
+def _normalized(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import normalize
+    return normalize(_listing(spark, folder))
+
+
+def file_provenance(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.sources.files import file_provenance as provenance
+    return provenance(_listing(spark, folder))
+
+
+def decode_episode_files(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import decode_report
+    return decode_report(_listing(spark, folder))
+
+
+def validate_episode_files(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import validation_report
+    return validation_report(_normalized(spark, folder))
+
+
+def resolve_seats(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import resolve_seats as seats
+    return seats(_normalized(spark, folder))
+
+
+def extract_episode_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import episode_rows
+    return episode_rows(_normalized(spark, folder))
+
+
+def extract_player_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import player_rows
+    return player_rows(_normalized(spark, folder))
+
+
+def extract_action_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import action_rows
+    return action_rows(_normalized(spark, folder))
+
+
+def extract_event_rows(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import event_rows
+    return event_rows(_normalized(spark, folder))
+
+
+def compact_event_payloads(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import compacted_payloads
+    return compacted_payloads(_normalized(spark, folder))
+
+
+def payload_compaction_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import payload_compaction_summary as summary
+    return summary(_normalized(spark, folder))
+
+
+def dedupe_files_by_content(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import dedupe_by_content
+    return dedupe_by_content(_normalized(spark, folder))
+
+
+def episode_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import dedupe_by_content, source_conflicts
+    return source_conflicts(dedupe_by_content(_normalized(spark, folder)))
+
+
+def file_status_summary(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans.documents import file_status_summary as summary
+    return summary(_listing(spark, folder))

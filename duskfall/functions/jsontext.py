@@ -20,8 +20,10 @@ nested deeper are compacted by a small Arrow-batched Python helper.
 from __future__ import annotations
 
 import json
+import sys
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -44,6 +46,9 @@ REMOVABLE_KEY_IN_TEXT = '"(' + _REMOVED + ')":'
 # A removable key as a field name inside a schema_of_variant() description.
 REMOVABLE_KEY_IN_SCHEMA = "(<|, )(" + _REMOVED + "):"
 
+# Ship this module's helpers to Python workers by value, so executors need no install.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DECODE_OK = "ok"
 DECODE_PROBLEMS = ("not_utf8", "malformed", "duplicate_key", "non_finite")
 
@@ -62,9 +67,13 @@ def without_bom(content: Column) -> Column:
     return F.when(has_bom(content), F.substring(content, 4, 2_147_483_647)).otherwise(content)
 
 
-def strict_parse_sql(text: str, nonce: str) -> str:
-    """SQL for the variant of ``text`` when it is exactly one strict JSON value, else null."""
-    wrapped = f"try_parse_json(concat('[', {text}, ',\"', {nonce}, '\"]'))"
+def wrapped_parse_sql(text: str, nonce: str) -> str:
+    """SQL parsing ``[<text>,"<nonce>"]``; feed the result to ``unwrap_sql``."""
+    return f"try_parse_json(concat('[', {text}, ',\"', {nonce}, '\"]'))"
+
+
+def unwrap_sql(wrapped: str, nonce: str) -> str:
+    """SQL for the parsed value when the wrapper held exactly it and the nonce, else null."""
     return (f"(CASE WHEN variant_get({wrapped}, '$[1]', 'string') = {nonce} "
             f"AND variant_get({wrapped}, '$[2]') IS NULL "
             f"THEN variant_get({wrapped}, '$[0]') END)")

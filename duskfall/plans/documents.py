@@ -56,7 +56,8 @@ def decode(files: DataFrame) -> DataFrame:
     f = f.select("*", J.has_bom(F.col("content")).alias("has_bom"), body.alias("_body"))
     f = f.select("*", F.col("_body").cast("string").alias("_text"))
     f = f.select("*", E("is_valid_utf8(_text)").alias("_utf8"),
-                 E(J.strict_parse_sql("_text", "source_sha256")).alias("doc"))
+                 E(J.wrapped_parse_sql("_text", "source_sha256")).alias("_wrapped"))
+    f = f.select("*", E(J.unwrap_sql("_wrapped", "source_sha256")).alias("doc")).drop("_wrapped")
     rejected = F.when(F.col("_utf8") & F.col("doc").isNull(), F.col("_body"))
     named = J.classify_json_bytes(rejected)
     status = (F.when(~F.col("_utf8"), F.lit("not_utf8"))
@@ -106,14 +107,19 @@ _IDENT_OF = "try_element_at(filter(_idents, d -> d.pid = {pid}), 1)"
 
 def _events(parts: DataFrame) -> DataFrame:
     """Strictly decode each moderator entry once (inside the row)."""
-    nonce = "concat('e', CAST(xxhash64(variant_get(x.w, '$.json_str', 'string')) AS STRING))"
-    parsed = f"""transform(_wrappers, x -> named_struct(
+    text = "variant_get(x.w, '$.json_str', 'string')"
+    wrapped = f"""transform(_wrappers, x -> named_struct(
         'batch', x.batch, 'entry', x.entry,
         'has_type', variant_get(x.w, '$.data_type') IS NOT NULL,
         'data_type', variant_get(x.w, '$.data_type', 'string'),
         'is_text', schema_of_variant(variant_get(x.w, '$.json_str')) = 'STRING',
-        'ev', {J.strict_parse_sql("variant_get(x.w, '$.json_str', 'string')", nonce)}))"""
-    return parts.select("*", E(parsed).alias("_evs"))
+        'nonce', concat('e', CAST(xxhash64({text}) AS STRING)),
+        'wrapped', {J.wrapped_parse_sql(text, "concat('e', CAST(xxhash64(" + text + ") AS STRING))")}))"""
+    parsed = f"""transform(_wrapped_evs, y -> named_struct(
+        'batch', y.batch, 'entry', y.entry, 'has_type', y.has_type, 'data_type', y.data_type,
+        'is_text', y.is_text, 'ev', {J.unwrap_sql("y.wrapped", "y.nonce")}))"""
+    return (parts.select("*", E(wrapped).alias("_wrapped_evs"))
+                 .select("*", E(parsed).alias("_evs")).drop("_wrapped_evs"))
 
 
 def _rule_columns() -> dict[str, str]:
@@ -329,6 +335,24 @@ def normalize(files: DataFrame) -> DataFrame:
 
 
 # --- per-file reports and record rows -------------------------------------------
+#
+# Rejected files carry null arrays. Rows are expanded with the *outer* generators and
+# the padding row dropped by a filter on a generated field (episode_id is never null in
+# an accepted file). A filter on ``status``, or the size filter Spark infers in front of
+# a plain explode/inline, would be pushed down through the projections and re-evaluate
+# the whole validation inside its condition.
+
+def _expand(df: DataFrame, array_col: str, *keep: str) -> DataFrame:
+    """One row per element of ``array_col`` (struct fields become columns)."""
+    return (df.select(*keep, F.inline_outer(array_col))
+              .where(F.col("episode_id").isNotNull()))
+
+
+def _optional_row(df: DataFrame, col: F.Column) -> DataFrame:
+    """One row from a struct column that has ``episode_id``; none when it is null."""
+    return (df.select(F.inline_outer(F.when(col.isNotNull(), F.array(col))))
+              .where(F.col("episode_id").isNotNull()))
+
 
 def decode_report(files: DataFrame) -> DataFrame:
     return decode(episode_files(files)).select("source_path", "has_bom", "decode_status")
@@ -338,19 +362,16 @@ def validation_report(normalized: DataFrame) -> DataFrame:
     return normalized.select("source_path", "episode_id", "status")
 
 
-def accepted(normalized: DataFrame) -> DataFrame:
-    return normalized.where(F.col("status") == "ok")
-
-
 def resolve_seats(normalized: DataFrame) -> DataFrame:
-    return (accepted(normalized)
-            .select("source_path", "episode_id", F.explode("_seat_map").alias("s"))
+    return (normalized.select("source_path", "episode_id",
+                              F.explode_outer("_seat_map").alias("s"))
+            .where(F.col("s").isNotNull())
             .select("source_path", "episode_id", "s.seat_index", "s.player_id", "s.role",
                     "s.team"))
 
 
 def episode_rows(normalized: DataFrame) -> DataFrame:
-    rows = accepted(normalized).select(F.inline("episodes"))
+    rows = _expand(normalized, "episodes")
     return rows.select("source_path", "episode_id", "uuid", "name", "title", "game_version",
                        "module_version", "schema_version", "seed", "configuration_json",
                        "winner_team", "final_day", "final_phase", "terminated_with_agent_error",
@@ -358,14 +379,14 @@ def episode_rows(normalized: DataFrame) -> DataFrame:
 
 
 def player_rows(normalized: DataFrame) -> DataFrame:
-    rows = accepted(normalized).select("source_path", F.inline("players"))
+    rows = _expand(normalized, "players", "source_path")
     return rows.withColumn(
         "is_alive_winner",
         F.coalesce(F.col("is_alive_final") & F.col("is_winner"), F.lit(False)))
 
 
 def action_rows(normalized: DataFrame) -> DataFrame:
-    return accepted(normalized).select(F.inline("actions")).select(
+    return _expand(normalized, "actions").select(
         "source_path", "episode_id", "step_index", "seat_index", "actor_id", "action_type", "day",
         "phase", "target_id", "message", "reasoning", "perceived_threat_level", "prompt_tokens",
         "completion_tokens", "reported_cost", "error", "kwargs_json", "source_sha256",
@@ -373,25 +394,26 @@ def action_rows(normalized: DataFrame) -> DataFrame:
 
 
 def event_rows(normalized: DataFrame) -> DataFrame:
-    rows = accepted(normalized).select("source_path", F.inline("events"))
+    rows = _expand(normalized, "events", "source_path")
     return rows.withColumn("created_at", parse_event_time(F.col("created_at_raw")))
 
 
 def compacted_payloads(normalized: DataFrame) -> DataFrame:
-    return (accepted(normalized).select("source_path", F.inline("events"))
+    return (_expand(normalized, "events", "source_path")
             .select("source_path", "episode_id", "batch_index", "entry_index",
                     F.col("data_json").alias("compact_json")))
 
 
 def payload_compaction_summary(normalized: DataFrame) -> DataFrame:
-    ok = accepted(normalized)
-    return ok.select(
-        "source_path", "episode_id",
+    summary = F.when(F.col("events").isNotNull(), F.struct(
+        F.col("source_path"), F.col("episode_id"),
         F.size("events").cast("bigint").alias("events"),
         F.col("_payload_stats.raw_data_bytes").cast("bigint").alias("raw_data_bytes"),
         E("aggregate(events, 0L, (acc, e) -> acc + octet_length(e.data_json))")
         .cast("bigint").alias("compact_data_bytes"),
-        F.col("_payload_stats.descriptions_cleared").cast("bigint").alias("descriptions_cleared"))
+        F.col("_payload_stats.descriptions_cleared").cast("bigint")
+        .alias("descriptions_cleared")))
+    return _optional_row(normalized, summary)
 
 
 def ingest_summary(normalized: DataFrame) -> DataFrame:
@@ -404,9 +426,16 @@ def ingest_summary(normalized: DataFrame) -> DataFrame:
 
 # --- content de-duplication --------------------------------------------------------
 
+def accepted_contents(normalized: DataFrame) -> DataFrame:
+    """(source_sha256, source_path, episode_id) of each accepted file."""
+    row = F.when(F.col("episodes").isNotNull(),
+                 F.struct("source_sha256", "source_path", "episode_id"))
+    return _optional_row(normalized, row)
+
+
 def dedupe_by_content(normalized: DataFrame) -> DataFrame:
     """One row per distinct accepted content: smallest path, episode and number of copies."""
-    return accepted(normalized).groupBy("source_sha256").agg(
+    return accepted_contents(normalized).groupBy("source_sha256").agg(
         F.min("source_path").alias("kept_path"),
         F.any_value("episode_id").alias("episode_id"),
         F.count(F.lit(1)).alias("copies"))

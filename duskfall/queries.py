@@ -367,3 +367,21 @@ def episode_source_conflicts(spark: SparkSession, folder: str) -> DataFrame:
 def file_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     from duskfall.plans.documents import file_status_summary as summary
     return summary(_listing(spark, folder))
+
+
+# --- published layers ------------------------------------------------------------
+
+def _run_folder(spark: SparkSession, kind: str) -> str:
+    import uuid
+
+    from duskfall.session import shared_scratch
+    return f"{shared_scratch(spark)}/duskfall-{kind}-{uuid.uuid4().hex}"
+
+
+def publish_performance_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Check and write the six cohort tables under the shared scratch folder; list what was written."""
+    from duskfall.plans import publish
+    t = GameTables(spark, folder)
+    tables = publish.publish_performance(t.players(), t.episodes(), _run_folder(spark, "publish"),
+                                         events=t.events())
+    return publish.publish_summary(tables, publish.GOLD)

@@ -54,17 +54,18 @@ def decode(files: DataFrame) -> DataFrame:
     f = with_provenance(files)
     body = J.without_bom(F.col("content"))
     f = f.select("*", J.has_bom(F.col("content")).alias("has_bom"), body.alias("_body"))
-    f = f.select("*", F.col("_body").cast("string").alias("_text"))
+    f = f.drop("content").select("*", F.col("_body").cast("string").alias("_text"))
     f = f.select("*", E("is_valid_utf8(_text)").alias("_utf8"),
                  E(J.wrapped_parse_sql("_text", "source_sha256")).alias("_wrapped"))
-    f = f.select("*", E(J.unwrap_sql("_wrapped", "source_sha256")).alias("doc")).drop("_wrapped")
+    f = (f.select("*", E(J.unwrap_sql("_wrapped", "source_sha256")).alias("doc"))
+          .drop("_wrapped", "_text"))
     rejected = F.when(F.col("_utf8") & F.col("doc").isNull(), F.col("_body"))
     named = J.classify_json_bytes(rejected)
     status = (F.when(~F.col("_utf8"), F.lit("not_utf8"))
                .when(F.col("doc").isNotNull(), F.lit(J.DECODE_OK))
                .otherwise(F.when(named.isin(*J.DECODE_PROBLEMS), named)
                            .otherwise(F.lit("malformed"))))
-    return f.withColumn("decode_status", status).drop("_body", "_text", "_utf8")
+    return f.withColumn("decode_status", status).drop("_body", "_utf8")
 
 
 def _parts(decoded: DataFrame) -> DataFrame:
@@ -300,14 +301,27 @@ def _event_compact_sql() -> str:
 
 
 def normalize(files: DataFrame) -> DataFrame:
-    """One normalized row per read file: provenance, statuses and the four record arrays."""
+    """One normalized row per read file: provenance, statuses and the four record arrays.
+
+    Episode, player and action arrays are built first and the parsed document is
+    dropped, so the rows buffered around the Python compaction stage stay small.
+    """
     v = validate(decode(episode_files(files)))
     ok = F.col("status") == "ok"
-    staged = v.select(
-        "*", F.when(ok, E(_event_stage_sql())).alias("_ev_stage"))
-    staged = staged.select("*", E(_event_compact_sql()).alias("_ev_c"))
+    seat_map = E("""transform(array_sort(_seats), s -> named_struct('seat_index', s.seat,
+        'player_id', s.pid, 'role', """ + _IDENT_OF.format(pid="s.pid") + """.role,
+        'team', """ + _IDENT_OF.format(pid="s.pid") + """.team))""")
+    built = v.select(
+        "path", "modification_time", "length", "source_path", "source_sha256", "source_bytes",
+        "has_bom", "decode_status", "status", "episode_id",
+        F.when(ok, E(EPISODE_STRUCT)).alias("episodes"),
+        F.when(ok, E(PLAYER_STRUCTS)).alias("players"),
+        F.when(ok, E(ACTION_STRUCTS)).alias("actions"),
+        F.when(ok, seat_map).alias("_seat_map"),
+        F.when(ok, E(_event_stage_sql())).alias("_ev_stage"))
+    staged = built.select("*", E(_event_compact_sql()).alias("_ev_c")).drop("_ev_stage")
     slow_in = E("transform(_ev_c, c -> CASE WHEN c.deep THEN c.s.raw_json END)")
-    staged = staged.select("*", J.compact_json_arrays(F.when(ok, slow_in)).alias("_ev_py"))
+    staged = staged.select("*", J.compact_json_arrays(slow_in).alias("_ev_py"))
     events = E("""zip_with(_ev_c, _ev_py, (c, py) -> named_struct(
         'episode_id', episode_id,
         'batch_index', c.s.batch_index, 'entry_index', c.s.entry_index,
@@ -322,16 +336,9 @@ def normalize(files: DataFrame) -> DataFrame:
         'descriptions_cleared', size(filter(_ev_c, c -> c.s.telemetry AND c.s.raw_description IS NOT NULL)))""")
     return staged.select(
         "path", "modification_time", "length", "source_path", "source_sha256", "source_bytes",
-        "has_bom", "decode_status", "status", "episode_id",
-        F.when(ok, E(EPISODE_STRUCT)).alias("episodes"),
-        F.when(ok, E(PLAYER_STRUCTS)).alias("players"),
-        F.when(ok, E(ACTION_STRUCTS)).alias("actions"),
-        F.when(ok, events).alias("events"),
-        F.when(ok, stats).alias("_payload_stats"),
-        F.when(ok, E("""transform(array_sort(_seats), s -> named_struct('seat_index', s.seat,
-            'player_id', s.pid, 'role', """ + _IDENT_OF.format(pid="s.pid") + """.role,
-            'team', """ + _IDENT_OF.format(pid="s.pid") + """.team))""")).alias("_seat_map"),
-    )
+        "has_bom", "decode_status", "status", "episode_id", "episodes", "players", "actions",
+        events.alias("events"), F.when(F.col("_ev_c").isNotNull(), stats).alias("_payload_stats"),
+        "_seat_map")
 
 
 # --- per-file reports and record rows -------------------------------------------

@@ -295,8 +295,9 @@ def record_expectations(spark: SparkSession, folder: str) -> DataFrame:
 # --- raw episode files -----------------------------------------------------------
 
 def _listing(spark: SparkSession, folder: str) -> DataFrame:
-    from duskfall.sources.files import from_listing
-    return from_listing(GameTables(spark, folder).files())
+    from duskfall.sources.files import from_listing, spread_files
+    return spread_files(from_listing(GameTables(spark, folder).files()),
+                        spark.sparkContext.defaultParallelism)
 
 
 def _normalized(spark: SparkSession, folder: str) -> DataFrame:

@@ -59,6 +59,18 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     return from_listing(raw)
 
 
+def spread_files(listing: DataFrame, min_partitions: int) -> DataFrame:
+    """Hash-spread a listing that arrives in fewer partitions than ``min_partitions``.
+
+    Parsing costs far more per byte than moving bytes, so a listing packed into a few
+    row groups is worth one shuffle. Listings already split finer (a binaryFile scan
+    of many files) are returned as they are.
+    """
+    if listing.rdd.getNumPartitions() >= min_partitions:
+        return listing
+    return listing.repartition(min_partitions, "path")
+
+
 def episode_files(listing: DataFrame) -> DataFrame:
     """Only the rows the ingest reads."""
     return listing.where(is_episode_file(F.col("path"), F.col("length")))

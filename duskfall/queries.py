@@ -109,10 +109,13 @@ def model_usage_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- timeline -----------------------------------------------------------------
 
-def _timeline_parts(spark: SparkSession, folder: str, with_players: bool = False):
+def _timeline_parts(spark: SparkSession, folder: str, with_players: bool = False,
+                    materialize: bool = False):
+    """Timeline intermediates (lazy; the publish job materializes the shared ones)."""
     from duskfall.plans.timeline import TimelineParts
     t = GameTables(spark, folder)
-    return TimelineParts(t.actions(), t.events(), t.players() if with_players else None)
+    return TimelineParts(t.actions(), t.events(), t.players() if with_players else None,
+                         materialize)
 
 
 def build_game_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -155,12 +158,12 @@ def protocol_slots(spark: SparkSession, folder: str) -> DataFrame:
 
 def action_rounds(spark: SparkSession, folder: str) -> DataFrame:
     from duskfall.plans.timeline import action_rounds_report
-    return action_rounds_report(_timeline_parts(spark, folder).rounds)
+    return action_rounds_report(_timeline_parts(spark, folder, materialize=False).rounds)
 
 
 def action_markers(spark: SparkSession, folder: str) -> DataFrame:
     from duskfall.plans.timeline import action_markers_report
-    return action_markers_report(_timeline_parts(spark, folder).action_markers)
+    return action_markers_report(_timeline_parts(spark, folder, materialize=False).action_markers)
 
 
 def outcome_events(spark: SparkSession, folder: str) -> DataFrame:

@@ -201,3 +201,9 @@ def nested_removable_sql(m: str) -> str:
     return (f"exists(map_values(map_filter({m}, (nk, nv) -> NOT nk IN "
             f"({_sql_list((*AUDIT_TEXT_KEYS, ERROR_KEY))}))), "
             f"nv2 -> schema_of_variant(nv2) RLIKE '{REMOVABLE_KEY_IN_SCHEMA}')")
+
+
+def canonical_json(text: Column) -> Column:
+    """Canonical form of a JSON text column: keys sorted at every depth, no white space,
+    array order and non-ASCII text kept. Null (or text that is not JSON) gives null."""
+    return F.to_json(F.try_parse_json(text))

@@ -256,6 +256,50 @@ def village_vote_accuracy(votes: DataFrame, players: DataFrame) -> DataFrame:
                        .alias("accuracy"))
 
 
+# --- role play ------------------------------------------------------------------
+
+def doctor_save_rate(actions: DataFrame, outcomes: DataFrame, players: DataFrame) -> DataFrame:
+    """How often each model's heals land on the player the wolves chose that night.
+
+    A heal counts as targeted when its target is among the wolves' elected targets of the
+    same episode and day (night vote results). Nights without a recorded wolf choice count
+    as heals without a target to guard.
+    """
+    heals = actions.where(F.col("action_type") == "HealAction").select(
+        "episode_id", "day", "actor_id", F.col("target_id").alias("healed_id"))
+    chosen = (outcomes.where((F.col("marker_kind") == "vote_result")
+                             & (F.col("vote_category") == "wolf_vote")
+                             & F.col("target_id").isNotNull() & (F.col("target_id") != "-1"))
+              .groupBy("episode_id", "day").agg(F.collect_set("target_id").alias("_chosen")))
+    doctors = players.select("episode_id", F.col("player_id").alias("actor_id"), "model_name")
+    joined = heals.join(doctors, ["episode_id", "actor_id"]).join(chosen, ["episode_id", "day"],
+                                                                  "left")
+    agg = joined.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("heals"),
+        F.count_if(F.col("_chosen").isNotNull()).alias("guarded_nights"),
+        F.count_if(F.coalesce(F.array_contains("_chosen", F.col("healed_id")), F.lit(False)))
+        .alias("targeted_heals"))
+    return agg.select("model_name", "heals", "guarded_nights", "targeted_heals",
+                      F.when(F.col("guarded_nights") > 0,
+                             F.col("targeted_heals") / F.col("guarded_nights")).alias("save_rate"))
+
+
+def seer_inspection_yield(actions: DataFrame, players: DataFrame) -> DataFrame:
+    """How often each model's inspections uncover a werewolf (target on team Werewolves)."""
+    inspections = actions.where(F.col("action_type") == "InspectAction").select(
+        "episode_id", "actor_id", "target_id")
+    seers = players.select("episode_id", F.col("player_id").alias("actor_id"), "model_name")
+    targets = players.select("episode_id", F.col("player_id").alias("target_id"),
+                             F.col("team").alias("target_team"))
+    joined = inspections.join(seers, ["episode_id", "actor_id"]).join(
+        targets, ["episode_id", "target_id"], "left")
+    agg = joined.groupBy("model_name").agg(
+        F.count(F.lit(1)).alias("inspections"),
+        F.count_if(F.col("target_team") == "Werewolves").alias("werewolf_hits"))
+    return agg.select("model_name", "inspections", "werewolf_hits",
+                      (F.col("werewolf_hits") / F.col("inspections")).alias("hit_rate"))
+
+
 # --- event times ---------------------------------------------------------------
 
 def time_rule() -> Rule:
@@ -504,3 +548,13 @@ UNION ALL SELECT 'consistent_team_outcomes', count_if(v <> 1)
   FROM (SELECT count(DISTINCT is_winner) AS v FROM cp GROUP BY episode_id, team)
 UNION ALL SELECT 'valid_event_timestamp', count_if(created_at_raw IS NOT NULL AND created_at IS NULL) FROM t
 """
+
+SEER_INSPECTION_YIELD_SQL = """
+SELECT s.model_name, count(*) AS inspections, count_if(t.team = 'Werewolves') AS werewolf_hits,
+  count_if(t.team = 'Werewolves') / count(*) AS hit_rate
+FROM game_actions a
+JOIN game_players s ON s.episode_id = a.episode_id AND s.player_id = a.actor_id
+LEFT JOIN game_players t ON t.episode_id = a.episode_id AND t.player_id = a.target_id
+WHERE a.action_type = 'InspectAction'
+GROUP BY s.model_name
+"""

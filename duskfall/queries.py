@@ -389,3 +389,16 @@ def publish_performance_tables(spark: SparkSession, folder: str) -> DataFrame:
     tables = publish.publish_performance(t.players(), t.episodes(), _run_folder(spark, "publish"),
                                          events=t.events())
     return publish.publish_summary(tables, publish.GOLD)
+
+
+def doctor_save_rate(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports, timeline
+    t = GameTables(spark, folder)
+    outcomes = timeline.outcome_events(timeline.event_fields(t.events()))
+    return reports.doctor_save_rate(t.actions(), outcomes, t.players())
+
+
+def seer_inspection_yield(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    t = GameTables(spark, folder)
+    return reports.seer_inspection_yield(t.actions(), t.players())

@@ -28,6 +28,9 @@ BRONZE_COLUMNS = ("episode_id", "episodes", "players", "actions", "events", "sou
                   "source_sha256", "source_bytes")
 # Far enough that no real file counts as too old for the stream.
 MAX_FILE_AGE = "36500d"
+# Files per micro-batch: bounds a batch (about 50 GB of 5 MB documents) so a restart redoes
+# at most one batch and no task holds an unbounded share of a backlog.
+DEFAULT_FILES_PER_BATCH = 10_000
 
 
 class IngestFailed(RuntimeError):
@@ -52,7 +55,7 @@ def bronze_batch(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def file_stream(spark: SparkSession, landing: str,
-                max_files_per_trigger: int | None = None) -> DataFrame:
+                max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> DataFrame:
     reader = (spark.readStream.format("binaryFile")
               .schema(BINARY_FILE_SCHEMA)
               .option("pathGlobFilter", "*.json")
@@ -64,7 +67,7 @@ def file_stream(spark: SparkSession, landing: str,
 
 
 def start_ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str,
-                 max_files_per_trigger: int | None = None) -> StreamingQuery:
+                 max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> StreamingQuery:
     """Start a triggered (available-now) append of new files into the bronze Parquet table."""
     rows = bronze_rows(file_stream(spark, landing, max_files_per_trigger))
     return (rows.writeStream.format("parquet")
@@ -75,7 +78,7 @@ def start_ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str
 
 
 def run_ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str,
-               max_files_per_trigger: int | None = None) -> None:
+               max_files_per_trigger: int | None = DEFAULT_FILES_PER_BATCH) -> None:
     """Ingest every unseen file and wait; raise ``IngestFailed`` naming a rejected file."""
     query = start_ingest(spark, landing, bronze, checkpoint, max_files_per_trigger)
     try:

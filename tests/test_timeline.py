@@ -80,3 +80,16 @@ def test_blocked_ordinal_matches_row_number(spark):
     got = ordinal_within(df, ["k"], ["b", "e"], "o", block=4)
     want = df.withColumn("o", F.row_number().over(Window.partitionBy("k").orderBy("b", "e")) - 1)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_blocked_running_max_matches_window(spark):
+    from pyspark.sql import Window
+
+    from duskfall.operators.ordering import max_before
+    rows = [(k, b, e, (b * 7 + e * 3 + k) % 11) for k in (1, 2) for b in range(0, 30, 2)
+            for e in (0, 1)] + [(3, 4, 0, 5), (1, 13, 0, None)]
+    df = spark.createDataFrame(rows, "k long, b long, e long, v long")
+    got = max_before(df, ["k"], ["b", "e"], "v", "m", block=4)
+    before = Window.partitionBy("k").orderBy("b", "e").rowsBetween(Window.unboundedPreceding, -1)
+    want = df.withColumn("m", F.max("v").over(before))
+    assert sorted(got.collect()) == sorted(want.collect())

@@ -49,8 +49,13 @@ _RECORD_TYPE = ("array<array<struct<observation: struct<raw_observation: "
 E = F.expr
 
 
-def decode(files: DataFrame) -> DataFrame:
-    """Provenance, BOM flag, strict parse and ``decode_status`` of each read file."""
+def decode_in_jvm(files: DataFrame) -> DataFrame:
+    """Provenance, BOM flag and strict parse of each read file, all in the JVM.
+
+    ``_decode_jvm`` is 'ok' or 'not_utf8' when the JVM can tell, and null for the rare
+    file that is valid UTF-8 but not strict JSON; only such files keep their bytes, in
+    ``_reject_body``, for ``name_decode_problems`` to classify later on a slim row.
+    """
     f = with_provenance(files)
     body = J.without_bom(F.col("content"))
     f = f.select("*", J.has_bom(F.col("content")).alias("has_bom"), body.alias("_body"))
@@ -59,13 +64,28 @@ def decode(files: DataFrame) -> DataFrame:
                  E(J.wrapped_parse_sql("_text", "source_sha256")).alias("_wrapped"))
     f = (f.select("*", E(J.unwrap_sql("_wrapped", "source_sha256")).alias("doc"))
           .drop("_wrapped", "_text"))
+    jvm = (F.when(~F.col("_utf8"), F.lit("not_utf8"))
+            .when(F.col("doc").isNotNull(), F.lit(J.DECODE_OK)))
     rejected = F.when(F.col("_utf8") & F.col("doc").isNull(), F.col("_body"))
-    named = J.classify_json_bytes(rejected)
-    status = (F.when(~F.col("_utf8"), F.lit("not_utf8"))
-               .when(F.col("doc").isNotNull(), F.lit(J.DECODE_OK))
-               .otherwise(F.when(named.isin(*J.DECODE_PROBLEMS), named)
-                           .otherwise(F.lit("malformed"))))
-    return f.withColumn("decode_status", status).drop("_body", "_utf8")
+    return f.select("*", jvm.alias("_decode_jvm"), rejected.alias("_reject_body")).drop(
+        "_body", "_utf8")
+
+
+def _problem_name() -> F.Column:
+    named = J.classify_json_bytes(F.col("_reject_body"))
+    return F.when(named.isin(*J.DECODE_PROBLEMS), named).otherwise(F.lit("malformed"))
+
+
+def name_decode_problems(df: DataFrame) -> DataFrame:
+    """Add ``decode_status``, naming the problem of files the JVM rejected."""
+    named = df.select("*", _problem_name().alias("_named"))
+    return named.withColumn("decode_status", F.coalesce("_decode_jvm", "_named")).drop(
+        "_named", "_reject_body", "_decode_jvm")
+
+
+def decode(files: DataFrame) -> DataFrame:
+    """Provenance, BOM flag, strict parse and ``decode_status`` of each read file."""
+    return name_decode_problems(decode_in_jvm(files))
 
 
 def _parts(decoded: DataFrame) -> DataFrame:
@@ -184,10 +204,16 @@ def _rule_columns() -> dict[str, str]:
 
 
 def validate(decoded: DataFrame) -> DataFrame:
-    """Add ``status``: 'ok' or the first broken rule (decode problems first)."""
+    """Add ``status``: 'ok' or the first broken rule (decode problems first).
+
+    Accepts ``decode_in_jvm`` output, where a file still to be classified has a null
+    status (filled from its decode problem later), or fully decoded files.
+    """
     parts = _events(_parts(decoded))
     rules = _rule_columns()
-    status = F.when(F.col("decode_status") != J.DECODE_OK, F.col("decode_status"))
+    decoded_as = "_decode_jvm" if "_decode_jvm" in decoded.columns else "decode_status"
+    status = (F.when(F.col(decoded_as).isNull(), F.lit(None).cast("string"))
+               .when(F.col(decoded_as) != J.DECODE_OK, F.col(decoded_as)))
     for name in RULES:
         status = status.when(F.coalesce(E(rules[name]), F.lit(True)), F.lit(name))
     return parts.withColumn("status", status.otherwise(F.lit("ok")))
@@ -306,14 +332,14 @@ def normalize(files: DataFrame) -> DataFrame:
     Episode, player and action arrays are built first and the parsed document is
     dropped, so the rows buffered around the Python compaction stage stay small.
     """
-    v = validate(decode(episode_files(files)))
+    v = validate(decode_in_jvm(episode_files(files)))
     ok = F.col("status") == "ok"
     seat_map = E("""transform(array_sort(_seats), s -> named_struct('seat_index', s.seat,
         'player_id', s.pid, 'role', """ + _IDENT_OF.format(pid="s.pid") + """.role,
         'team', """ + _IDENT_OF.format(pid="s.pid") + """.team))""")
     built = v.select(
         "path", "modification_time", "length", "source_path", "source_sha256", "source_bytes",
-        "has_bom", "decode_status", "status", "episode_id",
+        "has_bom", "_decode_jvm", "_reject_body", "status", "episode_id",
         F.when(ok, E(EPISODE_STRUCT)).alias("episodes"),
         F.when(ok, E(PLAYER_STRUCTS)).alias("players"),
         F.when(ok, E(ACTION_STRUCTS)).alias("actions"),
@@ -321,7 +347,11 @@ def normalize(files: DataFrame) -> DataFrame:
         F.when(ok, E(_event_stage_sql())).alias("_ev_stage"))
     staged = built.select("*", E(_event_compact_sql()).alias("_ev_c")).drop("_ev_stage")
     slow_in = E("transform(_ev_c, c -> CASE WHEN c.deep THEN c.s.raw_json END)")
-    staged = staged.select("*", J.compact_json_arrays(slow_in).alias("_ev_py"))
+    # Both Python helpers run in one Arrow stage over rows that no longer hold the document.
+    staged = staged.select("*", J.compact_json_arrays(slow_in).alias("_ev_py"),
+                           _problem_name().alias("_named"))
+    staged = (staged.withColumn("decode_status", F.coalesce("_decode_jvm", "_named"))
+                    .withColumn("status", F.coalesce("status", "decode_status")))
     events = E("""zip_with(_ev_c, _ev_py, (c, py) -> named_struct(
         'episode_id', episode_id,
         'batch_index', c.s.batch_index, 'entry_index', c.s.entry_index,

@@ -402,3 +402,8 @@ def seer_inspection_yield(spark: SparkSession, folder: str) -> DataFrame:
     from duskfall.plans import reports
     t = GameTables(spark, folder)
     return reports.seer_inspection_yield(t.actions(), t.players())
+
+
+def role_survival_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    t = GameTables(spark, folder)
+    return perf.role_survival_by_day(perf.player_results(t.players(), t.episodes()), t.episodes())

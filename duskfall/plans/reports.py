@@ -456,16 +456,16 @@ SELECT episode_id, count(*) AS actions,
   CAST(coalesce(sum(prompt_tokens), 0) AS BIGINT) AS prompt_tokens,
   CAST(coalesce(sum(completion_tokens), 0) AS BIGINT) AS completion_tokens,
   sum(reported_cost) AS reported_cost,
-  count_if(error IS NOT NULL AND error <> '') AS failed,
-  count_if(reported_cost IS NULL) AS unpriced
+  CAST(count_if(error IS NOT NULL AND error <> '') AS BIGINT) AS failed,
+  CAST(count_if(reported_cost IS NULL) AS BIGINT) AS unpriced
 FROM game_actions GROUP BY episode_id
 """
 
 FAILED_ACTION_RATE_BY_MODEL_SQL = """
 SELECT p.model_name, count(*) AS actions,
-  count_if(a.error IS NOT NULL AND a.error <> '') AS failed,
-  count_if(a.error IS NOT NULL AND a.error <> '') / count(*) AS failure_rate,
-  count_if(a.action_type = 'NoOpAction') AS noop_actions
+  CAST(count_if(a.error IS NOT NULL AND a.error <> '') AS BIGINT) AS failed,
+  CAST(count_if(a.error IS NOT NULL AND a.error <> '') AS BIGINT) / count(*) AS failure_rate,
+  CAST(count_if(a.action_type = 'NoOpAction') AS BIGINT) AS noop_actions
 FROM game_actions a JOIN game_players p ON a.episode_id = p.episode_id AND a.actor_id = p.player_id
 GROUP BY p.model_name
 """
@@ -473,8 +473,8 @@ GROUP BY p.model_name
 VILLAGE_VOTE_ACCURACY_SQL = f"""
 WITH votes AS ({VOTE_RECORDS_SQL}), counted AS (
   SELECT v.model_name, count(*) AS day_votes,
-    count_if(d.target_id IS NULL OR d.target_id = '-1') AS abstentions,
-    count_if(t.team = 'Werewolves') AS votes_on_werewolves
+    CAST(count_if(d.target_id IS NULL OR d.target_id = '-1') AS BIGINT) AS abstentions,
+    CAST(count_if(t.team = 'Werewolves') AS BIGINT) AS votes_on_werewolves
   FROM votes d
   JOIN game_players v ON v.episode_id = d.episode_id AND v.player_id = d.voter_id
   LEFT JOIN game_players t ON t.episode_id = d.episode_id AND t.player_id = d.target_id
@@ -518,7 +518,7 @@ WITH t AS ({_TIMES_SQL}), timed AS (
   FROM t WHERE created_at IS NOT NULL)
 SELECT episode_id, min(created_at) AS first_at, max(created_at) AS last_at,
   (epoch_us(max(created_at)) - epoch_us(min(created_at))) / 1000000.0 AS span_seconds,
-  count(*) AS timed_events, count_if(created_at < latest_before) AS out_of_order_events
+  count(*) AS timed_events, CAST(count_if(created_at < latest_before) AS BIGINT) AS out_of_order_events
 FROM timed GROUP BY episode_id
 """
 
@@ -529,29 +529,29 @@ WITH done AS (
     AND terminated_with_agent_error = false),
 cp AS (SELECT p.*, d.winner_team FROM game_players p JOIN done d USING (episode_id)),
 t AS ({_TIMES_SQL})
-SELECT 'unique_episode' AS rule, coalesce(sum(n), 0) AS violations
+SELECT 'unique_episode' AS rule, CAST(coalesce(sum(n), 0) AS BIGINT) AS violations
   FROM (SELECT count(*) AS n FROM game_episodes GROUP BY episode_id HAVING count(*) > 1)
-UNION ALL SELECT 'unique_player', coalesce(sum(n), 0)
+UNION ALL SELECT 'unique_player', CAST(coalesce(sum(n), 0) AS BIGINT)
   FROM (SELECT count(*) AS n FROM game_players GROUP BY episode_id, player_id HAVING count(*) > 1)
 UNION ALL SELECT 'episode_exists', count(*) FROM game_players p
   WHERE NOT EXISTS (SELECT 1 FROM game_episodes e WHERE e.episode_id = p.episode_id
                     AND e.game_version IS NOT NULL)
-UNION ALL SELECT 'identity_present', count_if(episode_id IS NULL OR player_id IS NULL
-  OR model_name IS NULL OR role IS NULL OR team IS NULL) FROM game_players
-UNION ALL SELECT 'outcome_present', count_if(is_winner IS NULL OR is_alive_final IS NULL) FROM game_players
+UNION ALL SELECT 'identity_present', CAST(count_if(episode_id IS NULL OR player_id IS NULL
+  OR model_name IS NULL OR role IS NULL OR team IS NULL) AS BIGINT) FROM game_players
+UNION ALL SELECT 'outcome_present', CAST(count_if(is_winner IS NULL OR is_alive_final IS NULL) AS BIGINT) FROM game_players
 UNION ALL SELECT 'alive_winner_consistent',
-  count_if(coalesce(coalesce(is_alive_final AND is_winner, false) = (is_alive_final AND is_winner), false) = false)
+  CAST(count_if(coalesce(coalesce(is_alive_final AND is_winner, false) = (is_alive_final AND is_winner), false) = false) AS BIGINT)
   FROM game_players
 UNION ALL SELECT 'winner_matches_faction',
-  count_if(coalesce(is_winner = (team = winner_team), false) = false) FROM cp
-UNION ALL SELECT 'consistent_team_outcomes', count_if(v <> 1)
+  CAST(count_if(coalesce(is_winner = (team = winner_team), false) = false) AS BIGINT) FROM cp
+UNION ALL SELECT 'consistent_team_outcomes', CAST(count_if(v <> 1) AS BIGINT)
   FROM (SELECT count(DISTINCT is_winner) AS v FROM cp GROUP BY episode_id, team)
-UNION ALL SELECT 'valid_event_timestamp', count_if(created_at_raw IS NOT NULL AND created_at IS NULL) FROM t
+UNION ALL SELECT 'valid_event_timestamp', CAST(count_if(created_at_raw IS NOT NULL AND created_at IS NULL) AS BIGINT) FROM t
 """
 
 SEER_INSPECTION_YIELD_SQL = """
-SELECT s.model_name, count(*) AS inspections, count_if(t.team = 'Werewolves') AS werewolf_hits,
-  count_if(t.team = 'Werewolves') / count(*) AS hit_rate
+SELECT s.model_name, count(*) AS inspections, CAST(count_if(t.team = 'Werewolves') AS BIGINT) AS werewolf_hits,
+  CAST(count_if(t.team = 'Werewolves') AS BIGINT) / count(*) AS hit_rate
 FROM game_actions a
 JOIN game_players s ON s.episode_id = a.episode_id AND s.player_id = a.actor_id
 LEFT JOIN game_players t ON t.episode_id = a.episode_id AND t.player_id = a.target_id

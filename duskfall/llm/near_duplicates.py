@@ -7,8 +7,8 @@ sketches tells how many values differ, so most candidates that are not similar e
 dropped without their sets. What is left is confirmed on the full sets.
 
 Groups of thousands of near copies don't become all their pairs. First every set is compared
-with the one most like it among the first sets of its bands; after that only candidates from
-different groups are compared, those most alike first.
+with the one most like it among the first sets of its bands, which joins most of a group. What
+is still apart is then compared with its surroundings in blocks, and only links come out.
 """
 
 from __future__ import annotations
@@ -31,7 +31,10 @@ SAMPLES = 192
 SKETCH_LONGS = 4
 SKETCH_BITS = 64 * SKETCH_LONGS
 FEW_IDS = 2_000_000
-SKETCH = f"struct<n: bigint, key: bigint, bands: array<bigint>, odd: array<bigint>>"
+REGION_PERCENT = 50
+BLOCK = 64
+LINKS = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
+SKETCH = "struct<n: bigint, key: bigint, bands: array<bigint>, odd: array<bigint>>"
 
 _random = np.random.default_rng(11)
 _FACTORS = _random.integers(0, 2**31, SAMPLES, dtype=np.uint32) * np.uint32(2) + np.uint32(1)
@@ -179,31 +182,93 @@ def _links(documents: DataFrame, sketched: DataFrame, size: int, least_percent:
     sets = durable(texts.select(_full_set(size)("text").alias("set")).select("set.*")
                    .join(about.select("key", "n"), "key").dropDuplicates(["key"]))
 
-    near_first = (shared.where("key <> first").select(F.col("key").alias("a"),
-                                                      F.col("first").alias("b")).distinct()
-                  .join(one, "a").join(other, "b").withColumn("bits", differing_bits("a", "b"))
-                  .where(F.col("bits") <= most))
-    links = durable(_confirmed(_best(near_first), sets, least_percent))
-
-    placed = shared.drop("first").join(about.select("key", "odd"), "key").join(
-        connected_components(links).withColumnRenamed("node", "key"), "key", "left").withColumn(
-        "component", F.coalesce("component", "key"))
-    left = placed.select("band", *[F.col(c).alias(f"a{c}") for c in ("key", "odd", "component")])
-    right = placed.select("band", *[F.col(c).alias(f"b{c}") for c in ("key", "odd", "component")])
-    across = durable(
-        left.join(right, "band")
-        .where((F.col("akey") < F.col("bkey")) & (F.col("acomponent") != F.col("bcomponent"))
-               & (differing_bits("a", "b") <= most))
-        .select(F.col("akey").alias("a"), F.col("bkey").alias("b"),
-                differing_bits("a", "b").alias("bits")).distinct())
-    either = across.union(across.select(F.col("b").alias("a"), F.col("a").alias("b"), "bits"))
-    more = durable(links.union(_confirmed(_best(either), sets, least_percent)))
-    group = connected_components(more)
-    rest = (across.join(group.select(F.col("node").alias("a"), F.col("component").alias("ac")),
-                        "a", "left")
-            .join(group.select(F.col("node").alias("b"), F.col("component").alias("bc")),
+    near = durable(shared.where("key <> first").select(F.col("key").alias("a"),
+                                                       F.col("first").alias("b")).distinct()
+                   .join(one, "a").join(other, "b").withColumn("bits", differing_bits("a", "b"))
+                   .where(F.col("bits") <= most_differing_bits(REGION_PERCENT, 0))
+                   .select("a", "b", "bits"))
+    likely = near.where(F.col("bits") <= most)
+    links = durable(_confirmed(_best(likely), sets, least_percent))
+    again = _apart(likely, connected_components(links))
+    links = durable(links.union(_confirmed(_best(again), sets, least_percent)))
+    regions = connected_components(near.select("a", "b").union(links))
+    return links.union(_links_across(regions, connected_components(links),
+                                     about.select("key", "odd"), sets, least_percent))
+
+
+def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
+    """The pairs whose ends are not in one component yet."""
+    return (pairs.join(components.select(F.col("node").alias("a"), F.col("component").alias("ac")),
+                       "a", "left")
+            .join(components.select(F.col("node").alias("b"), F.col("component").alias("bc")),
                   "b", "left").where("ac IS NULL OR bc IS NULL OR ac <> bc"))
-    return more.union(_confirmed(rest, sets, least_percent))
+
+
+def _links_across(regions: DataFrame, components: DataFrame, sketches: DataFrame,
+                  sets: DataFrame, least_percent: int) -> DataFrame:
+    """Links between the components of a region.
+
+    All sets outside a region's largest component are compared with all of the region, as blocks
+    of about ``BLOCK`` sets against blocks, and only links that join components come out."""
+    placed = (regions.select(F.col("node").alias("key"), F.col("component").alias("region"))
+              .join(components.withColumnRenamed("node", "key"), "key", "left")
+              .withColumn("component", F.coalesce("component", "key")))
+    parts = placed.groupBy("region", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("region").agg(
+        F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("n"),
+        F.count("*").alias("parts")).where("parts > 1")
+    member = F.struct("key", "component", "odd", "size", "shingles")
+    rows = durable(placed.join(largest, "region")
+                   .withColumn("block", F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / BLOCK)))
+                   .join(sketches, "key").join(sets.withColumnRenamed("n", "size"), "key")
+                   .select("region", "block", "largest", member.alias("member")))
+    blocks = rows.groupBy("region", "block").agg(F.collect_list("member").alias("others"))
+    outside = (rows.where("member.component <> largest").groupBy("region", "block")
+               .agg(F.collect_list("member").alias("members")).drop("block"))
+    return (outside.join(blocks, "region")
+            .select(F.explode(_compare(least_percent)("members", "others")).alias("link"))
+            .select("link.*"))
+
+
+def _compare(least_percent: int):
+    most = most_differing_bits(least_percent)
+
+    def run(members: pa.Array, others: pa.Array) -> pa.Array:
+        return pa.array([_joining_links(_block(one), _block(other), most, least_percent)
+                         for one, other in zip(members, others, strict=True)], LINKS)
+    return F.arrow_udf(run, "array<struct<a: bigint, b: bigint>>")
+
+
+def _block(members: pa.ListScalar) -> tuple:
+    rows = members.values
+    column = lambda name: rows.field(name).to_numpy()
+    odd = rows.field("odd").flatten().to_numpy().reshape(-1, SKETCH_LONGS)
+    return (column("key"), column("component"), odd, column("size"), rows.field("shingles"))
+
+
+def _joining_links(one: tuple, other: tuple, most: int, least_percent: int) -> list[dict]:
+    """Links between two blocks, without those that join what others have joined before."""
+    bits = np.bitwise_count((one[2][:, None] ^ other[2][None]).view(np.uint64)).sum(axis=2)
+    maybe = (bits <= most) & (one[1][:, None] != other[1][None])
+    joined: dict[int, int] = {}
+
+    def root(component: int) -> int:
+        while component in joined:
+            component = joined[component]
+        return component
+
+    links = []
+    rows, columns = np.nonzero(maybe)
+    for k in np.argsort(bits[rows, columns], kind="stable"):
+        i, j = rows[k], columns[k]
+        ends = root(int(one[1][i])), root(int(other[1][j]))
+        if ends[0] != ends[1]:
+            common = len(np.intersect1d(one[4][i].values.to_numpy(), other[4][j].values.to_numpy(),
+                                        assume_unique=True))
+            if 100 * common >= least_percent * (one[3][i] + other[3][j] - common):
+                joined[ends[0]] = ends[1]
+                links.append({"a": int(one[0][i]), "b": int(other[0][j])})
+    return links
 
 
 def duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from duskfall.llm.storage import durable
 
+LINKS_PER_PARTITION = 200_000
+
 
 def connected_components(links: DataFrame) -> DataFrame:
     """``node`` and ``component`` (its smallest node) for every node of the links ``a``-``b``.
@@ -23,11 +25,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("low"))
         larger = both.where("b > a").join(least, "a").select(F.col("b").alias("a"),
-                                                             F.col("low").alias("b")).distinct()
+                                                             F.col("low").alias("b"))
         root = larger.groupBy("a").agg(F.min("b").alias("low"))
         smaller = larger.join(root, "a").where("b > low").select(F.col("b").alias("a"),
                                                                  F.col("low").alias("b"))
-        links = durable(smaller.union(root.select("a", F.col("low").alias("b"))).distinct())
+        links = smaller.union(root.select("a", F.col("low").alias("b"))).distinct()
+        links = durable(links.coalesce(1 + state[0] // LINKS_PER_PARTITION))
         before, state = state, _state(links)
         if state == before:
             break

@@ -180,7 +180,7 @@ def _links(documents: DataFrame, sketched: DataFrame, size: int, least_percent:
     texts = documents.join(F.broadcast(ids) if few else ids,
                            F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
     sets = durable(texts.select(_full_set(size)("text").alias("set")).select("set.*")
-                   .join(about.select("key", "n"), "key").dropDuplicates(["key"]))
+                   .join(about.select("key", "n"), "key").dropDuplicates(["key"]), rows_per_batch=1000)
 
     near = durable(shared.where("key <> first").select(F.col("key").alias("a"),
                                                        F.col("first").alias("b")).distinct()
@@ -189,21 +189,11 @@ def _links(documents: DataFrame, sketched: DataFrame, size: int, least_percent:
                    .select("a", "b", "bits"))
     likely = near.where(F.col("bits") <= most)
     links = durable(_confirmed(_best(likely), sets, least_percent))
-    again = _apart(likely, connected_components(links))
-    links = durable(links.union(_confirmed(_best(again), sets, least_percent)))
     regions = connected_components(near.select("a", "b").union(links))
     return links.union(_links_across(regions, connected_components(links),
                                      about.select("key", "odd"), sets, least_percent))
 
 
-def _apart(pairs: DataFrame, components: DataFrame) -> DataFrame:
-    """The pairs whose ends are not in one component yet."""
-    return (pairs.join(components.select(F.col("node").alias("a"), F.col("component").alias("ac")),
-                       "a", "left")
-            .join(components.select(F.col("node").alias("b"), F.col("component").alias("bc")),
-                  "b", "left").where("ac IS NULL OR bc IS NULL OR ac <> bc"))
-
-
 def _links_across(regions: DataFrame, components: DataFrame, sketches: DataFrame,
                   sets: DataFrame, least_percent: int) -> DataFrame:
     """Links between the components of a region.
@@ -225,9 +215,9 @@ def _links_across(regions: DataFrame, components: DataFrame, sketches: DataFrame
     blocks = rows.groupBy("region", "block").agg(F.collect_list("member").alias("others"))
     outside = (rows.where("member.component <> largest").groupBy("region", "block")
                .agg(F.collect_list("member").alias("members")).drop("block"))
-    return (outside.join(blocks, "region")
-            .select(F.explode(_compare(least_percent)("members", "others")).alias("link"))
-            .select("link.*"))
+    found = outside.join(blocks, "region").select(
+        F.explode(_compare(least_percent)("members", "others")).alias("link"))
+    return durable(found.select("link.*"), rows_per_batch=32)
 
 
 def _compare(least_percent: int):
@@ -283,7 +273,7 @@ def duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     """
     documents = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketched = durable(documents.select("id", _sketch(shingle_words)("text").alias("sketch"))
-                       .select("id", "sketch.*"))
+                       .select("id", "sketch.*"), rows_per_batch=1000)
     groups = connected_components(_links(documents, sketched, shingle_words, least_percent))
     rows = (sketched.select("id", "n", "key")
             .join(groups.withColumnRenamed("node", "key"), "key", "left")

@@ -28,8 +28,17 @@ def new_folder(spark: SparkSession, kind: str) -> str:
     return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex}"
 
 
-def durable(df: DataFrame) -> DataFrame:
+def durable(df: DataFrame, rows_per_batch: int | None = None) -> DataFrame:
     """``df`` computed once and kept in the shared folder, so that later steps survive the
-    loss of the executors that made it."""
+    loss of the executors that made it. ``rows_per_batch`` limits what Python workers get at
+    once, for large rows."""
+    conf, name = df.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    if rows_per_batch is None:
+        return df.checkpoint()
+    before = conf.get(name)
+    conf.set(name, rows_per_batch)
+    try:
+        return df.checkpoint()
+    finally:
+        conf.set(name, before)

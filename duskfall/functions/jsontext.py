@@ -43,8 +43,6 @@ _REMOVED = "|".join((*AUDIT_TEXT_KEYS, ERROR_KEY))
 # A removable key anywhere in canonical JSON text (may also hit inside a string: then
 # the payload just takes the exact slow path).
 REMOVABLE_KEY_IN_TEXT = '"(' + _REMOVED + ')":'
-# A removable key as a field name inside a schema_of_variant() description.
-REMOVABLE_KEY_IN_SCHEMA = "(<|, )(" + _REMOVED + "):"
 
 # Ship this module's helpers to Python workers by value, so executors need no install.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -125,36 +123,30 @@ classify_json_bytes.__doc__ = "Name the problem of each rejected document (nulls
 
 # --- compaction ----------------------------------------------------------------
 
-def _truthy(value) -> bool:
-    return bool(value)
+class _Object(dict):
+    """A parsed object without removable keys; ``filled`` tells if it had any key before."""
 
+    filled = False
 
-def compact_value(value):
-    """Drop removable keys at every depth; ``error`` becomes boolean ``has_error``."""
-    if isinstance(value, list):
-        return [compact_value(item) for item in value]
-    if isinstance(value, dict):
-        kept = {}
-        for key, item in value.items():
-            if key == ERROR_KEY or key in AUDIT_TEXT_KEYS:
-                continue
-            if key == ERROR_FLAG and ERROR_KEY in value:
-                continue
-            kept[key] = compact_value(item)
-        if ERROR_KEY in value:
-            kept[ERROR_FLAG] = _truthy(value[ERROR_KEY])
-        return kept
-    return value
 
-
-def canonical_text(value) -> str:
-    return json.dumps(value, ensure_ascii=False, sort_keys=True, separators=(",", ":"))
+def _without_audit_text(pairs):
+    """Build an object from its parsed pairs. Objects inside it are complete by then, so one pass
+    of the parser reaches every depth."""
+    kept = _Object((key, item) for key, item in pairs if key not in AUDIT_TEXT_KEYS)
+    kept.filled = bool(pairs)
+    if ERROR_KEY in kept:
+        error = kept.pop(ERROR_KEY)
+        kept[ERROR_FLAG] = error.filled if isinstance(error, _Object) else bool(error)
+    return kept
 
 
 def compact_json_text(text: str | None) -> str | None:
+    """Canonical JSON text without removable keys at any depth; ``error`` becomes the boolean
+    ``has_error``."""
     if text is None:
         return None
-    return canonical_text(compact_value(json.loads(text)))
+    return json.dumps(json.loads(text, object_pairs_hook=_without_audit_text),
+                      ensure_ascii=False, sort_keys=True, separators=(",", ":"))
 
 
 def _compact_series(texts: pd.Series) -> pd.Series:
@@ -200,7 +192,7 @@ def nested_removable_sql(m: str) -> str:
     """True when a value kept at the top level of ``m`` still holds a removable key."""
     return (f"exists(map_values(map_filter({m}, (nk, nv) -> NOT nk IN "
             f"({_sql_list((*AUDIT_TEXT_KEYS, ERROR_KEY))}))), "
-            f"nv2 -> schema_of_variant(nv2) RLIKE '{REMOVABLE_KEY_IN_SCHEMA}')")
+            f"nv2 -> to_json(nv2) RLIKE '{REMOVABLE_KEY_IN_TEXT}')")
 
 
 def canonical_json(text: Column) -> Column:

@@ -2,7 +2,7 @@
 
 A rule holds for a row when its predicate is true; null counts as a
 violation. There is no warn or drop mode: ``enforce`` aborts the query,
-``violation_counts`` reports, ``require`` checks eagerly before a write.
+``violation_counts`` reports, ``require_counts`` checks them before a write.
 """
 
 from __future__ import annotations
@@ -27,17 +27,19 @@ class Rule:
         return ~F.coalesce(self.holds, F.lit(False))
 
 
-def enforce(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """Return ``df`` unchanged, but make its evaluation fail on the first broken row.
+def enforce(df: DataFrame, rules: Sequence[Rule], keep: Column | None = None) -> DataFrame:
+    """Return ``df``, or its rows where ``keep`` holds, but fail on the first row that breaks a
+    rule, naming the first rule it breaks.
 
-    Each rule becomes ``assert_true`` inside a filter, so the check runs in the
-    same pass as the query (no extra job) and cannot be pruned away.
+    Rules and ``keep`` are one condition, tested in this order. So no later step can drop a broken
+    row before it is checked: a filter of its own could, as Spark moves filters and turns outer
+    joins into inner ones.
     """
-    out = df
-    for rule in rules:
-        out = out.where(F.assert_true(~rule.broken(),
-                                      F.lit(f"expectation failed: {rule.name}")).isNull())
-    return out
+    verdict = F.lit(True) if keep is None else keep
+    for rule in reversed(rules):
+        failure = F.raise_error(F.lit(f"expectation failed: {rule.name}")).cast("boolean")
+        verdict = F.when(rule.broken(), failure).otherwise(verdict)
+    return df.where(verdict)
 
 
 def violation_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -47,15 +49,6 @@ def violation_counts(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return agg.selectExpr(f"stack({len(rules)}, {stack}) as (rule, violations)")
 
 
-def require(df: DataFrame, rules: Sequence[Rule]) -> None:
-    """Count violations eagerly and raise if any rule is broken."""
-    row = df.agg(*[F.count_if(r.broken()).alias(r.name) for r in rules]).first()
-    failed = {r.name: row[r.name] for r in rules if row[r.name]}
-    if failed:
-        detail = ", ".join(f"{k}={v}" for k, v in failed.items())
-        raise ExpectationFailed(f"expectations failed: {detail}")
-
-
 def require_counts(counts: DataFrame) -> None:
     """Raise if a (rule, violations) frame holds any non-zero count."""
     failed = [(r["rule"], r["violations"]) for r in counts.where("violations <> 0").collect()]

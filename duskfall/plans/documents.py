@@ -179,9 +179,9 @@ def _rule_columns() -> dict[str, str]:
               q.agent_id <=> q.id AND
               q.agent_role <=> {_IDENT_OF.format(pid='q.id')}.role AND
               element_at(_apr, q.id) <=> {_IDENT_OF.format(pid='q.id')}.role AND
-              coalesce(element_at(_scores, q.id) =
-                       try_element_at(_rewards, CAST({_SEAT_OF.format(pid='q.id')} AS INT) + 1),
-                       false)))""",
+              coalesce(map_contains_key(_scores, q.id), false) AND
+              element_at(_scores, q.id) <=>
+                       try_element_at(_rewards, CAST({_SEAT_OF.format(pid='q.id')} AS INT) + 1)))""",
         "bad_action": f"""exists(flatten(transform(_records, (b, i) -> transform(b, (r, j) ->
               named_struct('seat', CAST(j AS BIGINT), 'a', r.action)))), x ->
               x.a IS NOT NULL AND NOT is_variant_null(x.a) AND schema_of_variant(x.a) <> 'OBJECT<>'

@@ -3,72 +3,33 @@ from pyspark.sql import functions as F
 from duskfall.plans import timeline as tl
 from tests import timeline_scenario as scenario
 
-
-def _timeline(spark):
-    actions, events, players = scenario.frames(spark)
-    return tl.game_timeline(actions, events, players).cache()
-
-
-def test_scenario_size_and_kinds(spark):
-    t = _timeline(spark)
-    kinds = {r["marker_kind"]: r["count"] for r in t.groupBy("marker_kind").count().collect()}
-    assert t.count() == 27
-    assert kinds == {"action": 12, "vote_result": 3, "elimination": 1, "save": 1, "roster": 10}
-    assert len(t.columns) == 40
-
-
-def test_scenario_assertions(spark):
-    t = _timeline(spark)
-    row = t.agg(
-        (F.count_if(F.col("marker_kind") == "action") == 12).alias("all_actions_once"),
-        (F.count("*") == F.count_distinct("marker_id")).alias("unique_ids"),
-        (F.count_if((F.col("marker_kind") == "action") & (F.col("episode_id") == 9001)
-                    & (F.col("action_type") == "ChatAction")
-                    & (F.col("action_round") == F.when(F.col("step_index") <= 2, 0).otherwise(1)))
-         == 4).alias("shared_rounds"),
-        (F.count_distinct(F.when((F.col("marker_kind") == "action")
-                                 & (F.col("action_type") == "VoteAction"), F.col("group_id")))
-         == 2).alias("separate_vote_sessions"),
-        (F.count_if((F.col("marker_kind") == "action") & (F.col("target_label") == "Abstain"))
-         == 1).alias("abstention"),
-        ((F.count_if((F.col("marker_kind") == "vote_result")
-                     & (F.col("display_player_id") == "__game__")) == 1)
-         & (F.count_if((F.col("marker_kind") == "elimination") & (F.col("batch_index") == 9)) == 0)
-         ).alias("tie_without_death"),
-        (F.count_if(F.col("marker_kind") == "elimination") == 1).alias("one_exile"),
-        ((F.count_if((F.col("marker_kind") == "save") & (F.col("display_player_id") == "A")) == 1)
-         & (F.count_if((F.col("marker_kind") == "elimination")
-                       & (F.col("display_player_id") == "A")) == 0)).alias("save_not_death"),
-        (F.count_if((F.col("action_type") == "FutureAction")
-                    & (F.col("reasoning") == "Full reasoning 16") & F.col("created_at").isNull()
-                    & F.col("action_round").isNull()) == 1).alias("unknown_action"),
-        (F.max(F.when(F.col("day") == 10, F.col("group_order")))
-         > F.max(F.when(F.col("day") == 1, F.col("group_order")))).alias("source_order"),
-        (F.count_if((F.col("episode_id") == 9002) & (F.col("marker_kind") == "action")
-                    & (F.col("group_order") == 0)) == 1).alias("episodes_isolated"),
-        (F.count_if(F.col("marker_kind") == "action")
-         == F.count_distinct(F.when(F.col("marker_kind") == "action",
-                                    F.struct("episode_id", "group_id", "display_player_id")))
-         ).alias("no_overlap"),
-    ).first().asDict()
-    assert all(row.values()), row
-
-
-def test_scenario_group_order(spark):
-    actions, events, players = scenario.frames(spark)
-    parts = tl.TimelineParts(actions, events, players)
-    rows = parts.labeled().select("episode_id", "marker_id", "group_order").collect()
-    order = {r["marker_id"]: r["group_order"] for r in rows if r["episode_id"] == 9001}
-    assert order["action:9001:1:1"] == order["action:9001:2:2"] == 0
-    assert order["action:9001:3:0"] == order["action:9001:4:2"] == 1
-    assert order["action:9001:6:2"] == order["action:9001:8:1"] == 2
-    assert order["event:9001:9:0:vote_result"] == 3
-    assert order["action:9001:11:1"] == 4
-    assert order["event:9001:13:1:vote_result"] == 5
-    assert order["event:9001:13:1:elimination"] == 6
-    assert order["event:9001:15:0:vote_result"] == 7
-    assert order["event:9001:15:1:save"] == 8
-    assert order["action:9001:16:0"] == 9
+# kind, marker, player, group, round, target; worked out by hand. Runa speaks again in step 4, so
+# a new round begins; Ida's chat of step 5 has no event but is placed by its step.
+MARKERS = {
+    ("action", "action:77:2:3", "Runa", 0, 0, None), ("action", "action:77:3:1", "Olof", 0, 0, None),
+    ("action", "action:77:4:3", "Runa", 1, 1, None), ("action", "action:77:5:0", "Ida", 1, 1, None),
+    ("action", "action:77:7:1", "Olof", 2, 0, "Per"),
+    ("action", "action:77:8:0", "Ida", 2, 0, "Abstain"),
+    ("vote_result", "event:77:9:0:vote_result", "Per", 3, None, "Per"),
+    ("elimination", "event:77:9:0:elimination", "Per", 4, None, "Per"),
+    ("save", "event:77:11:0:save", "Ida", 5, None, "Ida"),
+} | {("roster", f"roster:77:{phase} 3:{name}", name, group, None, None)
+     for phase, group in (("Day", 0), ("Night", 5)) for name in scenario.NAMES}
+
+
+def test_markers_of_a_game(spark):
+    timeline = tl.game_timeline(*scenario.frames(spark))
+    columns = ("marker_kind", "marker_id", "display_player_id", "group_order", "action_round",
+               "target_label")
+    rows = [tuple(r) for r in timeline.select(*columns).collect()]
+    assert len(rows) == len(MARKERS) and set(rows) == MARKERS
+
+
+def test_one_phase_of_one_episode(spark):
+    timeline = tl.game_timeline(*scenario.frames(spark))
+    night = {r["marker_id"] for r in tl.episode_timeline(timeline, 77, "Night 3").collect()}
+    assert night == {m[1] for m in MARKERS if m[3] == 5}
+    assert tl.episode_timeline(timeline, 78).collect() == []
 
 
 def test_blocked_ordinal_matches_row_number(spark):

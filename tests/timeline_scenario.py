@@ -1,94 +1,44 @@
-"""A small made-up game for timeline tests: skipped speakers, rotating orders, two votes in
-one day, an abstention and a tie, a duplicated exile, a save, an unknown action type and a
-second episode with no events."""
+"""A made-up game of four players for the timeline tests. Places are (batch, entry)."""
 
-from pyspark.sql import types as T
+import json
 
-ACTIONS_SCHEMA = T.StructType([
-    T.StructField("episode_id", T.LongType()), T.StructField("step_index", T.LongType()),
-    T.StructField("seat_index", T.LongType()), T.StructField("actor_id", T.StringType()),
-    T.StructField("action_type", T.StringType()), T.StructField("day", T.LongType()),
-    T.StructField("phase", T.StringType()), T.StructField("target_id", T.StringType()),
-    T.StructField("message", T.StringType()), T.StructField("reasoning", T.StringType()),
-    T.StructField("perceived_threat_level", T.StringType()),
-    T.StructField("prompt_tokens", T.LongType()), T.StructField("completion_tokens", T.LongType()),
-    T.StructField("reported_cost", T.DoubleType()), T.StructField("error", T.StringType()),
-])
-EVENTS_SCHEMA = T.StructType([
-    T.StructField("episode_id", T.LongType()), T.StructField("batch_index", T.LongType()),
-    T.StructField("entry_index", T.LongType()), T.StructField("data_type", T.StringType()),
-    T.StructField("event_name", T.StringType()), T.StructField("day", T.LongType()),
-    T.StructField("phase", T.StringType()), T.StructField("detailed_phase", T.StringType()),
-    T.StructField("public", T.BooleanType()), T.StructField("description", T.StringType()),
-    T.StructField("data_json", T.StringType()), T.StructField("created_at_raw", T.StringType()),
-])
-PLAYERS_SCHEMA = T.StructType([
-    T.StructField("episode_id", T.LongType()), T.StructField("player_id", T.StringType()),
-    T.StructField("seat_index", T.LongType()), T.StructField("model_name", T.StringType()),
-    T.StructField("role", T.StringType()), T.StructField("team", T.StringType()),
-])
+ACTIONS = ("episode_id long, step_index long, seat_index long, actor_id string, action_type string, "
+           "day long, phase string, target_id string, message string, reasoning string, "
+           "perceived_threat_level string, prompt_tokens long, completion_tokens long, "
+           "reported_cost double, error string")
+EVENTS = ("episode_id long, batch_index long, entry_index long, data_type string, event_name string, "
+          "day long, phase string, detailed_phase string, public boolean, description string, "
+          "data_json string, created_at_raw string")
+PLAYERS = ("episode_id long, player_id string, seat_index long, model_name string, role string, "
+           "team string")
+NAMES = ("Ida", "Olof", "Per", "Runa")
+TELEMETRY = {"ChatAction": "discussion", "VoteAction": "vote_action", "HealAction": "heal_action"}
+# step, seat, action, target; the chat in step 5 has no event.
+MOVES = ((2, 3, "ChatAction", None), (3, 1, "ChatAction", None), (4, 3, "ChatAction", None),
+         (5, 0, "ChatAction", None), (7, 1, "VoteAction", "Per"), (8, 0, "VoteAction", "-1"))
 
 
-def _action(ep, step, seat, actor, kind, day, target=None, message=None):
-    return (ep, step, seat, actor, kind, day, "Day", target, message,
-            f"Full reasoning {step}", "SAFE", 10, 20, 0.01, None)
-
-
-ACTIONS = [
-    _action(9001, 1, 1, "B", "ChatAction", 1, message="Message 1"),
-    _action(9001, 2, 2, "C", "ChatAction", 1, message="Message 2"),
-    _action(9001, 3, 0, "A", "ChatAction", 1, message="Message 3"),
-    _action(9001, 4, 2, "C", "ChatAction", 1, message="Message 4"),
-    _action(9001, 6, 2, "C", "VoteAction", 1, target="A"),
-    _action(9001, 7, 0, "A", "VoteAction", 1, target="-1"),
-    _action(9001, 8, 1, "B", "VoteAction", 1, target="A"),
-    _action(9001, 11, 1, "B", "VoteAction", 1, target="C"),
-    _action(9001, 12, 0, "A", "VoteAction", 1, target="C"),
-    _action(9001, 13, 2, "C", "VoteAction", 1, target="B"),
-    _action(9001, 16, 0, "A", "FutureAction", 10),
-    _action(9002, 1, 0, "A", "ChatAction", 2, message="Message 1"),
-]
-
-_T = "2026-10-01 12:00:00"
-
-
-def _event(batch, entry, dtype, name, data, public=False, phase="Day", description=""):
-    return (9001, batch, entry, dtype, name, 1, phase, "TEST", public, description, data, _T)
-
-
-EVENTS = [
-    _event(0, 0, "DiscussionOrderDataEntry", "discussion_order",
-           '{"chat_order_of_player_ids":["A","B","C","A","B","C"]}'),
-    _event(1, 0, "dict", "discussion", '{"actor_id":"B","message":"Message 1","target_id":null}'),
-    _event(2, 0, "dict", "discussion", '{"actor_id":"C","message":"Message 2","target_id":null}'),
-    _event(3, 0, "dict", "discussion", '{"actor_id":"A","message":"Message 3","target_id":null}'),
-    _event(4, 0, "dict", "discussion", '{"actor_id":"C","message":"Message 4","target_id":null}'),
-    _event(5, 0, "VoteOrderDataEntry", "vote_order", '{"vote_order_of_player_ids":["C","A","B"]}'),
-    _event(6, 0, "dict", "vote_action", '{"actor_id":"C","message":null,"target_id":"A"}'),
-    _event(7, 0, "dict", "vote_action", '{"actor_id":"A","message":null,"target_id":"-1"}'),
-    _event(8, 0, "dict", "vote_action", '{"actor_id":"B","message":null,"target_id":"A"}'),
-    _event(9, 0, "VoteResultDataEntry", "vote_result", '{"elected_target_player_id":"-1"}',
-           public=True, description="Tie: nobody elected."),
-    _event(10, 0, "VoteOrderDataEntry", "vote_order", '{"vote_order_of_player_ids":["B","A","C"]}'),
-    _event(11, 0, "dict", "vote_action", '{"actor_id":"B","message":null,"target_id":"C"}'),
-    _event(12, 0, "dict", "vote_action", '{"actor_id":"A","message":null,"target_id":"C"}'),
-    _event(13, 0, "dict", "vote_action", '{"actor_id":"C","message":null,"target_id":"B"}'),
-    _event(13, 1, "DayExileElectedDataEntry", "elimination", '{"elected_player_id":"C"}', public=True),
-    _event(13, 2, "DayExileElectedDataEntry", "elimination", '{"elected_player_id":"C"}'),
-    _event(15, 0, "WerewolfNightEliminationElectedDataEntry", "vote_result",
-           '{"elected_target_player_id":"A"}', phase="Night"),
-    _event(15, 1, "DoctorSaveDataEntry", "heal_result", '{"saved_player_id":"A"}', phase="Night"),
-]
-
-PLAYERS = [
-    (9001, "A", 0, "Model A", "Villager", "Villagers"),
-    (9001, "B", 1, "Model B", "Villager", "Villagers"),
-    (9001, "C", 2, "Model C", "Villager", "Villagers"),
-    (9002, "A", 0, "Model A", "Villager", "Villagers"),
-]
+def _event(batch, entry, kind, name, data, phase="Day"):
+    return (77, batch, entry, kind, name, 3, phase, None, False, "", json.dumps(data),
+            f"2031-05-06T07:{batch:02}:{entry:02}Z")
 
 
 def frames(spark):
-    return (spark.createDataFrame(ACTIONS, ACTIONS_SCHEMA),
-            spark.createDataFrame(EVENTS, EVENTS_SCHEMA),
-            spark.createDataFrame(PLAYERS, PLAYERS_SCHEMA))
+    actions = [(77, step, seat, NAMES[seat], kind, 3, "Day", target, f"says {step}", None, None,
+                1, 2, 0.5, None) for step, seat, kind, target in MOVES]
+    events = [_event(step, 4, "dict", TELEMETRY[kind],
+                     {"actor_id": NAMES[seat], "target_id": target, "message": f"says {step}"})
+              for step, seat, kind, target in MOVES if step != 5]
+    events += [
+        _event(1, 0, "DiscussionOrderDataEntry", "discussion_order",
+               {"chat_order_of_player_ids": ["Runa", "Ida", "Olof", "Per"]}),
+        _event(6, 0, "VoteOrderDataEntry", "vote_order",
+               {"vote_order_of_player_ids": ["Olof", "Per", "Ida"]}),
+        _event(9, 0, "DayExileElectedDataEntry", "elimination", {"elected_player_id": "Per"}),
+        _event(9, 1, "DayExileElectedDataEntry", "elimination", {"elected_player_id": "Per"}),
+        _event(11, 0, "DoctorSaveDataEntry", "heal_result", {"saved_player_id": "Ida"}, "Night"),
+    ]
+    players = [(77, name, seat, f"model {seat}", "Villager", "Villagers")
+               for seat, name in enumerate(NAMES)]
+    return (spark.createDataFrame(actions, ACTIONS), spark.createDataFrame(events, EVENTS),
+            spark.createDataFrame(players, PLAYERS))

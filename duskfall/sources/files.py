@@ -21,6 +21,9 @@ BINARY_FILE_SCHEMA = T.StructType([
 ])
 
 
+MOST_LEVELS = 12
+
+
 def file_name(path: Column) -> Column:
     """Last segment of a slash-separated path."""
     return F.regexp_extract(path, r"[^/]*$", 0)
@@ -49,13 +52,22 @@ def read_listing(spark: SparkSession, parquet_path: str) -> DataFrame:
     return from_listing(spark.read.parquet(parquet_path))
 
 
+def whole_folder(folder: str) -> str:
+    """A path pattern for a folder with everything in it, down to ``MOST_LEVELS`` levels.
+
+    Spark's listing leaves out names that start with ``_`` or ``.``, folders included, unless they
+    are named as roots. So the pattern names the folder and every such entry below it."""
+    hidden = [f"{'/*' * level}/[_.]*" for level in range(MOST_LEVELS)]
+    return f"{folder.rstrip('/')}{{{','.join(['', *hidden])}}}"
+
+
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
     """Batch read of a landing folder, recursively, with the same file rule as the stream."""
     raw = (spark.read.format("binaryFile")
            .option("pathGlobFilter", "*.json")
            .option("recursiveFileLookup", "true")
            .schema(BINARY_FILE_SCHEMA)
-           .load(folder))
+           .load(whole_folder(folder)))
     return from_listing(raw)
 
 

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from duskfall.plans.documents import normalize
-from duskfall.sources.files import BINARY_FILE_SCHEMA, from_listing, read_landing
+from duskfall.sources.files import BINARY_FILE_SCHEMA, from_listing, read_landing, whole_folder
 
 BRONZE_COLUMNS = ("episode_id", "episodes", "players", "actions", "events", "source_path",
                   "source_sha256", "source_bytes")
@@ -63,7 +63,7 @@ def file_stream(spark: SparkSession, landing: str,
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return from_listing(reader.load(landing))
+    return from_listing(reader.load(whole_folder(landing)))
 
 
 def start_ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str,

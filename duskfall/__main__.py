@@ -3,8 +3,12 @@
     ingest        LANDING BRONZE CHECKPOINT            stream unseen files into bronze
     refresh       LANDING TARGET BRONZE CHECKPOINT     ingest, then rewrite every layer
     full-refresh  LANDING TARGET STATE                 reset ingest state and rebuild
+    timeline      TARGET EPISODE [--phase LABEL]       show an episode of the published timeline
     query         NAME FOLDER [--rows N] [--out PATH]  run a query over record tables
 
+``refresh`` and ``full-refresh`` take ``--register silver=CATALOG.SCHEMA`` (also ``gold``) to list
+a layer's tables in the session catalog.
+
 Session settings come from the usual Spark configuration (spark-submit, spark-defaults);
 the jobs' recommended settings are applied where they are unset.
 """
@@ -27,6 +31,13 @@ def _session() -> SparkSession:
     return spark
 
 
+def _layer_namespace(text: str) -> tuple[str, str]:
+    layer, _, namespace = text.partition("=")
+    if layer not in ("silver", "gold") or not namespace:
+        raise argparse.ArgumentTypeError("expected silver=CATALOG.SCHEMA or gold=CATALOG.SCHEMA")
+    return layer, namespace
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="duskfall", description=__doc__,
                                      formatter_class=argparse.RawDescriptionHelpFormatter)
@@ -44,6 +55,12 @@ def main(argv: list[str] | None = None) -> int:
     for name in ("landing", "target", "state"):
         full.add_argument(name)
     full.add_argument("--min-games", type=int, default=20)
+    for job in (refresh, full):
+        job.add_argument("--register", action="append", default=[], type=_layer_namespace)
+    timeline = sub.add_parser("timeline")
+    timeline.add_argument("target")
+    timeline.add_argument("episode", type=int)
+    timeline.add_argument("--phase", help="a phase label such as 'Night 2'")
     query = sub.add_parser("query")
     query.add_argument("name")
     query.add_argument("folder")
@@ -58,11 +75,16 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "refresh":
         from duskfall.plans.publish import refresh_from_landing
         refresh_from_landing(spark, args.landing, args.target, args.bronze, args.checkpoint,
-                             args.min_games).show(truncate=False)
+                             args.min_games,
+                             namespaces=dict(args.register)).show(truncate=False)
     elif args.command == "full-refresh":
         from duskfall.plans.publish import full_refresh
-        full_refresh(spark, args.landing, args.target, args.state,
-                     args.min_games).show(truncate=False)
+        full_refresh(spark, args.landing, args.target, args.state, args.min_games,
+                     dict(args.register)).show(truncate=False)
+    elif args.command == "timeline":
+        from duskfall.plans.publish import stored_timeline
+        episode = stored_timeline(spark, args.target, args.episode, args.phase)
+        episode.show(episode.count(), truncate=False)
     else:
         from duskfall import queries
         job = getattr(queries, args.name, None)

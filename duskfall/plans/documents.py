@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from duskfall.functions import jsontext as J
 from duskfall.functions.times import parse_event_time
-from duskfall.sources.files import episode_files, with_provenance
+from duskfall.sources.files import episode_files, is_episode_file, with_provenance
 
 # Event names of per-action telemetry whose ``dict`` copies lose their description.
 TELEMETRY_EVENTS = ("discussion", "vote_action", "eliminate_proposal_action", "heal_action",
@@ -487,19 +487,21 @@ def source_conflicts(contents: DataFrame) -> DataFrame:
 
 
 def file_status_summary(listing: DataFrame) -> DataFrame:
-    """Landing-folder triage: files, bytes, episodes and duplicate copies per status."""
-    from pyspark.sql import Window
-    from duskfall.sources.files import is_episode_file
-    read = normalize(listing).select("path", "status", "episode_id")
-    all_rows = listing.select("path", "length", F.sha2("content", 256).alias("sha"),
-                              is_episode_file(F.col("path"), F.col("length")).alias("is_read"))
-    joined = all_rows.join(read, "path", "left")
-    status = F.when(~F.col("is_read"), F.lit("skipped")).otherwise(F.col("status"))
-    rows = joined.select(status.alias("status"), "length", "sha",
-                         F.when(F.col("is_read"), F.col("episode_id")).alias("episode_id"))
-    rows = rows.withColumn("_same", F.count(F.lit(1)).over(Window.partitionBy("status", "sha")))
-    return rows.groupBy("status").agg(
-        F.count(F.lit(1)).alias("files"),
-        F.sum("length").cast("bigint").alias("bytes"),
+    """Landing-folder triage: files, bytes, episodes and duplicate copies per status.
+
+    Equal contents are summed up first, so thousands of copies or empty files are one row each
+    before anything is shuffled by status.
+    """
+    read = normalize(listing).select("status", "source_sha256", "length", "episode_id")
+    is_read = F.coalesce(is_episode_file(F.col("path"), F.col("length")), F.lit(False))
+    skipped = listing.where(~is_read).select(
+        F.lit("skipped").alias("status"), F.sha2("content", 256).alias("source_sha256"), "length",
+        F.lit(None).cast("bigint").alias("episode_id"))
+    contents = read.unionByName(skipped).groupBy("status", "source_sha256").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("length").alias("bytes"),
+        F.any_value("episode_id").alias("episode_id"))
+    return contents.groupBy("status").agg(
+        F.sum("n").alias("files"),
+        F.sum("bytes").cast("bigint").alias("bytes"),
         F.count_distinct("episode_id").alias("episodes"),
-        F.count_if(F.col("_same") > 1).alias("duplicate_copies"))
+        F.coalesce(F.sum(F.when(F.col("n") > 1, F.col("n"))), F.lit(0)).alias("duplicate_copies"))

@@ -111,7 +111,7 @@ def model_usage_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
 
 def _timeline_parts(spark: SparkSession, folder: str, with_players: bool = False,
                     materialize: bool = False):
-    """Timeline intermediates (lazy; the publish job materializes the shared ones)."""
+    """Timeline intermediates. With ``materialize``, those that several steps read are stored."""
     from duskfall.plans.timeline import TimelineParts
     t = GameTables(spark, folder)
     return TimelineParts(t.actions(), t.events(), t.players() if with_players else None,
@@ -119,7 +119,7 @@ def _timeline_parts(spark: SparkSession, folder: str, with_players: bool = False
 
 
 def build_game_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return _timeline_parts(spark, folder, True).timeline()
+    return _timeline_parts(spark, folder, True, materialize=True).timeline()
 
 
 def episode_timeline(spark: SparkSession, folder: str) -> DataFrame:
@@ -180,12 +180,12 @@ def outcome_markers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def timeline_group_order(spark: SparkSession, folder: str) -> DataFrame:
-    return _timeline_parts(spark, folder).groups
+    return _timeline_parts(spark, folder, materialize=True).groups
 
 
 def roster_anchors(spark: SparkSession, folder: str) -> DataFrame:
     from duskfall.plans.timeline import roster_anchors_report
-    return roster_anchors_report(_timeline_parts(spark, folder, True).anchors())
+    return roster_anchors_report(_timeline_parts(spark, folder, True, materialize=True).anchors())
 
 
 # --- reports --------------------------------------------------------------------

@@ -103,7 +103,8 @@ def json_problem(data: bytes) -> str:
     except UnicodeDecodeError:
         return "not_utf8"
     try:
-        json.loads(text, object_pairs_hook=_reject_repeats, parse_constant=_reject_constant)
+        json.loads(text, object_pairs_hook=_reject_repeats, parse_constant=_reject_constant,
+                   parse_int=str, parse_float=str)
     except _Problem as problem:
         return problem.kind
     except (ValueError, RecursionError):

@@ -40,6 +40,10 @@ RULES = (
     "player_mismatch", "bad_action", "batch_count", "bad_event", "initial_role_mismatch",
 )
 
+# Status of a file that is valid JSON but holds a string, key or number too long for Spark's parser,
+# or is too large for it as a whole.
+PARSER_LIMIT = "parser_limit"
+
 _INTS = J._sql_list(J.INTEGER_VARIANT_TYPES)
 
 # Step records keep only what normalization reads; observation history is never copied.
@@ -73,7 +77,8 @@ def decode_in_jvm(files: DataFrame) -> DataFrame:
 
 def _problem_name() -> F.Column:
     named = J.classify_json_bytes(F.col("_reject_body"))
-    return F.when(named.isin(*J.DECODE_PROBLEMS), named).otherwise(F.lit("malformed"))
+    return F.when(named.isin(J.DECODE_OK, *J.DECODE_PROBLEMS), named).otherwise(
+        F.lit("malformed"))
 
 
 def name_decode_problems(df: DataFrame) -> DataFrame:
@@ -351,7 +356,9 @@ def normalize(files: DataFrame) -> DataFrame:
     staged = staged.select("*", J.compact_json_arrays(slow_in).alias("_ev_py"),
                            _problem_name().alias("_named"))
     staged = (staged.withColumn("decode_status", F.coalesce("_decode_jvm", "_named"))
-                    .withColumn("status", F.coalesce("status", "decode_status")))
+                    .withColumn("status", F.coalesce(
+                        "status", F.when(F.col("decode_status") == J.DECODE_OK, PARSER_LIMIT)
+                        .otherwise(F.col("decode_status")))))
     events = E("""zip_with(_ev_c, _ev_py, (c, py) -> named_struct(
         'episode_id', episode_id,
         'batch_index', c.s.batch_index, 'entry_index', c.s.entry_index,

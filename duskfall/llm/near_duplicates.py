@@ -8,7 +8,9 @@ dropped without their sets. What is left is confirmed on the full sets.
 
 Groups of thousands of near copies don't become all their pairs. First every set is compared
 with the one most like it among the first sets of its bands, which joins most of a group. What
-is still apart is then compared with its surroundings in blocks, and only links come out.
+is still apart is then compared with its surroundings in blocks, and only links come out. Sets
+can be like each other but not like the first of their bands, so the surroundings also join sets
+that only meet within a band.
 """
 
 from __future__ import annotations
@@ -189,9 +191,26 @@ def _links(documents: DataFrame, sketched: DataFrame, size: int, least_percent:
                    .select("a", "b", "bits"))
     likely = near.where(F.col("bits") <= most)
     links = durable(_confirmed(_best(likely), sets, least_percent))
-    regions = connected_components(near.select("a", "b").union(links))
-    return links.union(_links_across(regions, connected_components(links),
-                                     about.select("key", "odd"), sets, least_percent))
+    sketches = about.select("key", "odd")
+    regions = _regions(near.select("a", "b").union(links), shared.select("band", "key"), sketches,
+                       most)
+    return links.union(_links_across(regions, connected_components(links), sketches, sets,
+                                     least_percent))
+
+
+def _regions(near: DataFrame, bands: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
+    """``node`` and ``component``, so that sets of one band with at most so many differing bits
+    are in one component.
+
+    The links ``near`` tie sets to the first of a band. Sets outside a band's largest component
+    are compared with all of the band."""
+    found = connected_components(near)
+    placed = (bands.withColumnRenamed("band", "place")
+              .join(found.withColumnRenamed("node", "key"), "key", "left")
+              .withColumn("component", F.coalesce("component", "key")))
+    met = durable(_joined(placed, sketches, _compare(most)))
+    return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b"))
+                                .union(met))
 
 
 def _links_across(regions: DataFrame, components: DataFrame, sketches: DataFrame,
@@ -200,46 +219,58 @@ def _links_across(regions: DataFrame, components: DataFrame, sketches: DataFrame
 
     All sets outside a region's largest component are compared with all of the region, as blocks
     of about ``BLOCK`` sets against blocks, and only links that join components come out."""
-    placed = (regions.select(F.col("node").alias("key"), F.col("component").alias("region"))
+    placed = (regions.select(F.col("node").alias("key"), F.col("component").alias("place"))
               .join(components.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
-    parts = placed.groupBy("region", "component").agg(F.count("*").alias("n"))
-    largest = parts.groupBy("region").agg(
+    details = sketches.join(sets.withColumnRenamed("n", "size"), "key")
+    return durable(_joined(placed, details, _compare(most_differing_bits(least_percent),
+                                                     least_percent)), rows_per_batch=32)
+
+
+def _joined(placed: DataFrame, details: DataFrame, compare) -> DataFrame:
+    """Links ``a``-``b`` that ``compare`` finds between the components of each place, for rows of
+    ``place``, ``key`` and ``component``, and ``details`` of each key."""
+    parts = placed.groupBy("place", "component").agg(F.count("*").alias("n"))
+    largest = parts.groupBy("place").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("n"),
         F.count("*").alias("parts")).where("parts > 1")
-    member = F.struct("key", "component", "odd", "size", "shingles")
-    rows = durable(placed.join(largest, "region")
+    member = F.struct("key", "component", *[name for name in details.columns if name != "key"])
+    rows = durable(placed.join(largest, "place")
                    .withColumn("block", F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / BLOCK)))
-                   .join(sketches, "key").join(sets.withColumnRenamed("n", "size"), "key")
-                   .select("region", "block", "largest", member.alias("member")))
-    blocks = rows.groupBy("region", "block").agg(F.collect_list("member").alias("others"))
-    outside = (rows.where("member.component <> largest").groupBy("region", "block")
+                   .join(details, "key").select("place", "block", "largest", member.alias("member")))
+    blocks = rows.groupBy("place", "block").agg(F.collect_list("member").alias("others"))
+    outside = (rows.where("member.component <> largest").groupBy("place", "block")
                .agg(F.collect_list("member").alias("members")).drop("block"))
-    found = outside.join(blocks, "region").select(
-        F.explode(_compare(least_percent)("members", "others")).alias("link"))
-    return durable(found.select("link.*"), rows_per_batch=32)
+    return outside.join(blocks, "place").select(
+        F.explode(compare("members", "others")).alias("link")).select("link.*")
 
 
-def _compare(least_percent: int):
-    most = most_differing_bits(least_percent)
-
+def _compare(most: int, least_percent: int | None = None):
+    """Joining links of two blocks. Without a least similarity the sketches decide alone."""
     def run(members: pa.Array, others: pa.Array) -> pa.Array:
         return pa.array([_joining_links(_block(one), _block(other), most, least_percent)
                          for one, other in zip(members, others, strict=True)], LINKS)
     return F.arrow_udf(run, "array<struct<a: bigint, b: bigint>>")
 
 
-def _block(members: pa.ListScalar) -> tuple:
+def _block(members: pa.ListScalar) -> dict:
     rows = members.values
-    column = lambda name: rows.field(name).to_numpy()
-    odd = rows.field("odd").flatten().to_numpy().reshape(-1, SKETCH_LONGS)
-    return (column("key"), column("component"), odd, column("size"), rows.field("shingles"))
+    block = {field.name: rows.field(field.name) for field in rows.type}
+    odd = block["odd"].flatten().to_numpy().reshape(-1, SKETCH_LONGS)
+    return block | {"odd": odd} | {name: block[name].to_numpy() for name in (
+        "key", "component", "size") if name in block}
+
+
+def _similar(one: dict, i: int, other: dict, j: int, least_percent: int) -> bool:
+    common = len(np.intersect1d(one["shingles"][i].values.to_numpy(),
+                                other["shingles"][j].values.to_numpy(), assume_unique=True))
+    return 100 * common >= least_percent * (one["size"][i] + other["size"][j] - common)
 
 
-def _joining_links(one: tuple, other: tuple, most: int, least_percent: int) -> list[dict]:
+def _joining_links(one: dict, other: dict, most: int, least_percent: int | None) -> list[dict]:
     """Links between two blocks, without those that join what others have joined before."""
-    bits = np.bitwise_count((one[2][:, None] ^ other[2][None]).view(np.uint64)).sum(axis=2)
-    maybe = (bits <= most) & (one[1][:, None] != other[1][None])
+    bits = np.bitwise_count((one["odd"][:, None] ^ other["odd"][None]).view(np.uint64)).sum(axis=2)
+    maybe = (bits <= most) & (one["component"][:, None] != other["component"][None])
     joined: dict[int, int] = {}
 
     def root(component: int) -> int:
@@ -251,13 +282,11 @@ def _joining_links(one: tuple, other: tuple, most: int, least_percent: int) -> l
     rows, columns = np.nonzero(maybe)
     for k in np.argsort(bits[rows, columns], kind="stable"):
         i, j = rows[k], columns[k]
-        ends = root(int(one[1][i])), root(int(other[1][j]))
-        if ends[0] != ends[1]:
-            common = len(np.intersect1d(one[4][i].values.to_numpy(), other[4][j].values.to_numpy(),
-                                        assume_unique=True))
-            if 100 * common >= least_percent * (one[3][i] + other[3][j] - common):
-                joined[ends[0]] = ends[1]
-                links.append({"a": int(one[0][i]), "b": int(other[0][j])})
+        ends = root(int(one["component"][i])), root(int(other["component"][j]))
+        if ends[0] != ends[1] and (least_percent is None
+                                   or _similar(one, i, other, j, least_percent)):
+            joined[ends[0]] = ends[1]
+            links.append({"a": int(one["key"][i]), "b": int(other["key"][j])})
     return links
 
 

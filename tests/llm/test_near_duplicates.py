@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from duskfall.llm import near_duplicates
 from duskfall.llm.components import connected_components
@@ -57,6 +58,17 @@ def test_chain_and_group_of_near_copies(spark):
     assert sorted(map(tuple, found), key=str) == brute_force(copies + edited, 2)
 
 
+def test_near_copies_unlike_the_first_set_of_their_band(spark, monkeypatch):
+    sketch, band = near_duplicates._sketch, F.array(F.lit(1).cast("bigint"))
+    monkeypatch.setattr(near_duplicates, "_sketch",
+                        lambda size: lambda text: sketch(size)(text).withField("bands", band))
+    texts = [sentence(i, 80) for i in range(100, 180)]
+    rows = list(enumerate(texts + [f"{text} end" for text in texts]))
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = near_duplicates.duplicates(docs, shingle_words=2).collect()
+    assert sorted(map(tuple, found), key=str) == brute_force(rows, 2)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = [(r.doc_id, r.text) for r in docs.collect()]

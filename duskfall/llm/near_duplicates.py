@@ -133,11 +133,15 @@ def differing_bits(one: str, other: str) -> Column:
 
 def most_differing_bits(least_percent: int, deviations: float = 4.0) -> int:
     """Differing bits that sketches of sets at the least similarity don't exceed, but for
-    chance of so many standard deviations."""
-    least = least_percent / 100
-    estimate = least - deviations * math.sqrt(least * (1 - least) / SAMPLES)
-    values = 2 * SAMPLES * (1 - estimate)
-    return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * values / SKETCH_BITS)))
+    chance of so many standard deviations: that of the MinHash values, and that of values which
+    meet in one bit."""
+    least, bits = least_percent / 100, SKETCH_BITS
+    changes = 2 * SAMPLES * (1 - least)
+    same = math.exp(-2 * changes / bits)
+    sampled = 4 * SAMPLES * least * (1 - least) * same**2
+    folded = (bits + bits * (bits - 1) * (1 - 4 / bits)**changes
+              - bits**2 * (1 - 2 / bits)**(2 * changes)) / 4
+    return math.ceil(bits / 2 * (1 - same) + deviations * math.sqrt(sampled + folded))
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, least_percent: int) -> DataFrame:

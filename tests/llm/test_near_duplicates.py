@@ -1,5 +1,6 @@
 import re
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -69,6 +70,16 @@ def test_near_copies_unlike_the_first_set_of_their_band(spark, monkeypatch):
     assert sorted(map(tuple, found), key=str) == brute_force(rows, 2)
 
 
+def test_sketches_of_sets_at_the_least_similarity_stay_within_the_limit():
+    rng = np.random.default_rng(5)
+    drawn = rng.integers(0, 2**64, (4000, 200), dtype=np.uint64)
+    samples = [np.stack([near_duplicates.minima(row[part]) for row in drawn])
+               for part in (slice(0, 180), slice(20, 200))]
+    one, other = map(near_duplicates._odd_sketches, samples)
+    bits = np.bitwise_count((one ^ other).view(np.uint64)).sum(axis=1)
+    assert bits.max() <= near_duplicates.most_differing_bits(80)
+
+
 def test_odd_rows(spark):
     docs = odd_documents(spark)
     rows = [(r.doc_id, r.text) for r in docs.collect()]

@@ -35,6 +35,7 @@ SKETCH_BITS = 64 * SKETCH_LONGS
 FEW_IDS = 2_000_000
 REGION_PERCENT = 50
 BLOCK = 64
+GROUP = 16
 LINKS = pa.list_(pa.struct([("a", pa.int64()), ("b", pa.int64())]))
 SKETCH = "struct<n: bigint, key: bigint, bands: array<bigint>, odd: array<bigint>>"
 
@@ -233,7 +234,10 @@ def _links_across(regions: DataFrame, components: DataFrame, sketches: DataFrame
 
 def _joined(placed: DataFrame, details: DataFrame, compare) -> DataFrame:
     """Links ``a``-``b`` that ``compare`` finds between the components of each place, for rows of
-    ``place``, ``key`` and ``component``, and ``details`` of each key."""
+    ``place``, ``key`` and ``component``, and ``details`` of each key.
+
+    The blocks of a place are dealt into groups of about ``GROUP``, and what is compared with them
+    goes to each group, so that many tasks share a large place."""
     parts = placed.groupBy("place", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("place").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("n"),
@@ -241,11 +245,17 @@ def _joined(placed: DataFrame, details: DataFrame, compare) -> DataFrame:
     member = F.struct("key", "component", *[name for name in details.columns if name != "key"])
     rows = durable(placed.join(largest, "place")
                    .withColumn("block", F.pmod(F.xxhash64("key"), F.ceil(F.col("n") / BLOCK)))
-                   .join(details, "key").select("place", "block", "largest", member.alias("member")))
-    blocks = rows.groupBy("place", "block").agg(F.collect_list("member").alias("others"))
-    outside = (rows.where("member.component <> largest").groupBy("place", "block")
-               .agg(F.collect_list("member").alias("members")).drop("block"))
-    return outside.join(blocks, "place").select(
+                   .withColumn("groups", F.ceil(F.col("n") / (BLOCK * GROUP)))
+                   .join(details, "key")
+                   .select("place", "block", "groups", "largest", member.alias("member")))
+    blocks = rows.groupBy("place", "block", "groups").agg(
+        F.collect_list("member").alias("others")).select(
+        "place", F.pmod("block", "groups").alias("group"), "others")
+    outside = rows.where("member.component <> largest").groupBy("place", "block", "groups").agg(
+        F.collect_list("member").alias("members")).select(
+        "place", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("groups") - 1)).alias("group"),
+        "members")
+    return outside.join(blocks, ["place", "group"]).select(
         F.explode(compare("members", "others")).alias("link")).select("link.*")
 
 

@@ -63,6 +63,8 @@ def test_near_copies_unlike_the_first_set_of_their_band(spark, monkeypatch):
     sketch, band = near_duplicates._sketch, F.array(F.lit(1).cast("bigint"))
     monkeypatch.setattr(near_duplicates, "_sketch",
                         lambda size: lambda text: sketch(size)(text).withField("bands", band))
+    monkeypatch.setattr(near_duplicates, "BLOCK", 8)
+    monkeypatch.setattr(near_duplicates, "GROUP", 4)
     texts = [sentence(i, 80) for i in range(100, 180)]
     rows = list(enumerate(texts + [f"{text} end" for text in texts]))
     docs = spark.createDataFrame(rows, "doc_id bigint, text string")

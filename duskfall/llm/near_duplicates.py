@@ -304,6 +304,19 @@ def _joining_links(one: dict, other: dict, most: int, least_percent: int | None)
     return links
 
 
+def _grouped(docs: DataFrame, shingle_words: int, least_percent: int, id_col: str,
+             text_col: str) -> DataFrame:
+    """Per document ``id``, ``mark`` (a hash of its text), ``n`` and ``component``."""
+    documents = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
+    sketched = durable(documents.select("id", F.xxhash64("text").alias("mark"),
+                                        _sketch(shingle_words)("text").alias("sketch"))
+                       .select("id", "mark", "sketch.*"), rows_per_batch=1000)
+    groups = connected_components(_links(documents, sketched, shingle_words, least_percent))
+    return (sketched.select("id", "mark", "n", "key")
+            .join(groups.withColumnRenamed("node", "key"), "key", "left")
+            .select("id", "mark", "n", F.coalesce("component", "key").alias("component")))
+
+
 def duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                least_percent: int = LEAST_PERCENT, id_col: str = "doc_id",
                text_col: str = "text") -> DataFrame:
@@ -314,13 +327,7 @@ def duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
     empty texts have no shingles and no links. Repeated rows give repeated rows; a null id never
     names a group unless all its ids are null. Other columns may have any names.
     """
-    documents = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    sketched = durable(documents.select("id", _sketch(shingle_words)("text").alias("sketch"))
-                       .select("id", "sketch.*"), rows_per_batch=1000)
-    groups = connected_components(_links(documents, sketched, shingle_words, least_percent))
-    rows = (sketched.select("id", "n", "key")
-            .join(groups.withColumnRenamed("node", "key"), "key", "left")
-            .withColumn("component", F.coalesce("component", "key")))
+    rows = _grouped(docs, shingle_words, least_percent, id_col, text_col)
     smallest = rows.where("n > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     found = rows.join(smallest, "component", "left").withColumn(
         "component_id", F.when(F.col("n") > 0, F.col("component_id")).otherwise(F.col("id")))
@@ -328,22 +335,28 @@ def duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
                         F.col("id").eqNullSafe(F.col("component_id")).alias("kept"))
 
 
-def keep_one(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-             **how) -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller id, and one row of
-    each repeated id. Columns stay as they were."""
-    found = duplicates(docs, id_col=id_col, text_col=text_col, **how)
-    ids = durable(found.groupBy(F.col(id_col).alias("gone")).agg(
-        F.bool_or("kept").alias("stays"), F.count("*").alias("rows")))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own"))
-    removed, repeated = ids.where("NOT stays"), ids.where("stays AND rows > 1")
-
-    def having(ids: DataFrame, kind: str) -> DataFrame:
-        few = ids.select("gone").limit(FEW_IDS + 1).count() <= FEW_IDS
-        return lambda left: left.join(F.broadcast(ids.select("gone")) if few
-                                      else ids.select("gone"),
-                                      F.col("own").eqNullSafe(F.col("gone")), kind)
+def keep_one(docs: DataFrame, shingle_words: int = SHINGLE_WORDS,
+             least_percent: int = LEAST_PERCENT, id_col: str = "doc_id",
+             text_col: str = "text") -> DataFrame:
+    """One document of each group of near duplicates, that with the smallest id; null ids come
+    last. Texts without words have no duplicates and stay. Different texts may share an id or
+    have none. Columns stay as they were."""
+    found = durable(_grouped(docs, shingle_words, least_percent, id_col, text_col).where("n > 0"))
+    order = F.struct(F.col("id").isNull().alias("last"), "id", "mark")
+    best = found.groupBy("component").agg(F.min(order).alias("best"))
+    texts = durable(found.join(best, "component").groupBy(F.col("id").alias("gone"), "mark").agg(
+        F.bool_or(order.eqNullSafe(F.col("best"))).alias("stays"), F.count("*").alias("rows")))
+    rows = docs.select(F.struct("*").alias("row"), F.col(id_col).alias("own"),
+                       F.xxhash64(text_col).alias("own_mark"))
+    removed, repeated = texts.where("NOT stays"), texts.where("stays AND rows > 1")
+
+    def having(texts: DataFrame, kind: str) -> DataFrame:
+        texts = texts.select("gone", "mark")
+        few = texts.limit(FEW_IDS + 1).count() <= FEW_IDS
+        return lambda left: left.join(F.broadcast(texts) if few else texts,
+                                      F.col("own").eqNullSafe(F.col("gone"))
+                                      & (F.col("own_mark") == F.col("mark")), kind)
 
     single = rows.transform(having(removed.union(repeated), "left_anti"))
-    first = rows.transform(having(repeated, "left_semi")).dropDuplicates(["own"])
+    first = rows.transform(having(repeated, "left_semi")).dropDuplicates(["own", "own_mark"])
     return single.union(first).select("row.*")

@@ -94,12 +94,22 @@ def test_keep_one_returns_one_row_of_each_group(spark):
     docs = odd_documents(spark)
     kept = near_duplicates.keep_one(docs, shingle_words=2)
     assert kept.columns == docs.columns
-    ids = [r.doc_id for r in kept.collect()]
-    assert len(ids) == len(set(ids))
-    assert {3, 4, 5, 9, 10} <= set(ids) and not {1, 2, 7} & set(ids)
+    rows = [(r.doc_id, r.text) for r in docs.collect()]
+    stay = [row for at, row in enumerate(rows) if row[0] not in (1, 2, 7) and row not in rows[:at]]
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(stay, key=str)
     assert near_duplicates.keep_one(no_documents(spark)).count() == 0
 
 
+def test_keep_one_keeps_different_texts_of_one_id_or_none(spark):
+    one, two, three, four = (sentence(seed, 60) for seed in range(20, 24))
+    rows = [(None, one), (None, two), (None, two), (None, f"{three} end"), (5, three), (5, four),
+            (3, f"{four} end")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    kept = near_duplicates.keep_one(docs, shingle_words=2).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted(
+        [(None, one), (None, two), (5, three), (3, f"{four} end")], key=str)
+
+
 def test_components_of_a_path_and_a_star(spark):
     path = [(i, i + 1) for i in range(40)]
     star = [(100, 100 + i) for i in range(1, 30)]

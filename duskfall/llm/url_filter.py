@@ -3,7 +3,8 @@
 A template is a path whose variable segments are wildcards. Labelled urls tell how many pages
 of a template are bad. A branch whose share of bad pages doesn't differ from that of its
 siblings is judged together with them, so small branches lean on more labels, and a template is
-rejected if its smoothed share is above a limit. All steps are DataFrame operations.
+rejected if its smoothed share is above a limit. A page belongs to the branch of its own segment,
+and to the wildcard only if there is none. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -23,6 +24,7 @@ RULES = (
     ("block", "com", "/de/"),
 )
 MOST_BRANCHES = 50
+LEAST_PAGES = 10
 LEVELS = 3
 PRIOR_PAGES = 10.0
 DIFFERENCE = 3.0
@@ -58,11 +60,17 @@ def _segments(path: Column) -> list[Column]:
     return [F.coalesce(F.get(parts, F.lit(k)), F.lit("")) for k in range(LEVELS)]
 
 
+def _differs(bad: Column, pages: Column, share: Column) -> Column:
+    """Whether so many bad pages are more or fewer than chance gives at a share."""
+    return F.abs(bad / pages - share) > DIFFERENCE * F.sqrt(share * (1 - share) / pages)
+
+
 def template_tree(labelled: DataFrame) -> DataFrame:
     """Judged templates, for rows of ``host``, ``path`` and ``bad`` (0 or 1).
 
-    From the root of each host down, a place with more than ``MOST_BRANCHES`` different
-    segments becomes one wildcard. Returned per template: ``host``, ``s0`` to ``s2``,
+    From the root of each host down, the segments of a place with more than ``MOST_BRANCHES``
+    different ones become one wildcard, but for those with at least ``LEAST_PAGES`` labels whose
+    share of bad pages differs from that of the others. Returned per template: ``host``, ``s0`` to ``s2``,
     ``n_pages``, ``n_bad`` and ``bad_share``. Rows without a label are left out.
     """
     names = [f"s{k}" for k in range(LEVELS)]
@@ -73,10 +81,21 @@ def template_tree(labelled: DataFrame) -> DataFrame:
                                            F.sum("bad").alias("n_bad")))
     for k, name in enumerate(names):
         place = ["host", *names[:k]]
-        wide = (counts.select(*place, name).distinct().groupBy(*place).count()
-                .where(F.col("count") > MOST_BRANCHES).drop("count").withColumn("wide", F.lit(True)))
-        counts = (counts.join(wide, place, "left")
-                  .withColumn(name, F.when(F.col("wide"), "*").otherwise(F.col(name)))
+        branches = counts.groupBy(*place, name).agg(F.sum("n_pages").alias("pages"),
+                                                    F.sum("n_bad").alias("bad"))
+        wide = (branches.groupBy(*place).agg(F.count("*").alias("branches"),
+                                             F.sum("pages").alias("all_pages"),
+                                             F.sum("bad").alias("all_bad"))
+                .where(F.col("branches") > MOST_BRANCHES))
+        others = ((F.col("all_bad") - F.col("bad")
+                   + PRIOR_PAGES * F.col("all_bad") / F.col("all_pages"))
+                  / (F.col("all_pages") - F.col("pages") + PRIOR_PAGES))
+        merged = (branches.join(wide, place)
+                  .where(~((F.col("pages") >= LEAST_PAGES)
+                           & _differs(F.col("bad"), F.col("pages"), others)))
+                  .select(*place, name, F.lit(True).alias("merged")))
+        counts = (counts.join(merged, [*place, name], "left")
+                  .withColumn(name, F.when(F.col("merged"), "*").otherwise(F.col(name)))
                   .groupBy("host", *names).agg(F.sum("n_pages").alias("n_pages"),
                                                F.sum("n_bad").alias("n_bad")))
     siblings = counts.groupBy("host", *names[1:]).agg(F.sum("n_pages").alias("all_pages"),
@@ -84,13 +103,16 @@ def template_tree(labelled: DataFrame) -> DataFrame:
     base_share = labelled.agg(F.avg("bad")).first()[0] or 0.0
     both = counts.join(siblings, ["host", *names[1:]])
     rest = (F.col("all_bad") + PRIOR_PAGES * base_share) / (F.col("all_pages") + PRIOR_PAGES)
-    error = F.sqrt(rest * (1 - rest) / F.col("n_pages"))
-    differs = F.abs(F.col("n_bad") / F.col("n_pages") - rest) > DIFFERENCE * error
+    differs = _differs(F.col("n_bad"), F.col("n_pages"), rest)
     own = (F.col("n_bad") + PRIOR_PAGES * rest) / (F.col("n_pages") + PRIOR_PAGES)
     return both.select("host", *names, "n_pages", "n_bad",
                        F.when(differs, own).otherwise(rest).alias("bad_share"))
 
 
+def _has(name: str, segment: Column):
+    return lambda template: template[name] == segment
+
+
 def judge(pages: DataFrame, labelled: DataFrame, id_col: str = "page_id", url_col: str = "url",
           rules: Sequence[tuple[str, str, str]] = RULES, most_bad: float = MOST_BAD) -> DataFrame:
     """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
@@ -99,19 +121,23 @@ def judge(pages: DataFrame, labelled: DataFrame, id_col: str = "page_id", url_co
     without labels are allowed, and so are null urls. Repeated rows give repeated rows.
     """
     names = [f"s{k}" for k in range(LEVELS)]
-    rejected = template_tree(labelled).where(F.col("bad_share") > most_bad).select("host", *names)
+    tree = template_tree(labelled).withColumn("rejected", F.col("bad_share") > most_bad)
     rows = (pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"),
                          path_of(F.col(url_col)).alias("path"))
             .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
-    parts = _segments(F.col("path"))
-    at = F.struct(*[part.alias(name) for part, name in zip(parts, names, strict=True)])
-    template = rejected.groupBy(F.col("host").alias("bad_host")).agg(
-        F.collect_set(F.struct(*names)).alias("bad_templates"))
+    rows = rows.withColumn("at", F.struct(*[part.alias(name) for part, name in zip(
+        _segments(F.col("path")), names, strict=True)]))
+    template = tree.groupBy(F.col("host").alias("bad_host")).agg(
+        F.collect_list(F.struct(*names, "rejected")).alias("templates"),
+        F.bool_or("rejected").alias("any")).where("any").drop("any")
     few = template.limit(FEW_TEMPLATES + 1).count() <= FEW_TEMPLATES
     joined = rows.join(F.broadcast(template) if few else template,
                        rows["host"] == F.col("bad_host"), "left")
-    fits = F.exists("bad_templates", lambda t: F.forall(
-        F.array(*[(t[n] == "*") | (t[n] == at[n]) for n in names]), lambda same: same))
+    for name in names:
+        joined = joined.withColumn("own", F.filter("templates", _has(name, F.col("at")[name]))).withColumn(
+            "templates", F.when(F.size("own") > 0, F.col("own")).otherwise(
+                F.filter("templates", _has(name, F.lit("*")))))
+    fits = F.exists("templates", lambda template: template["rejected"])
     return joined.select(id_col, "host", "path", F.col("found.rule").alias("rule"),
                          F.coalesce("found.verdict", F.when(fits, "block"), F.lit("allow"))
                          .alias("verdict"))

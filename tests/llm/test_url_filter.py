@@ -40,3 +40,17 @@ def test_bad_templates_are_rejected_and_small_branches_follow_their_siblings(spa
     pages = spark.createDataFrame([(i, url, None, None) for i, url in enumerate(urls)], PAGES)
     assert [r.verdict for r in sorted(judge(pages, labelled).collect())] == [
         "block", "allow", "block", "allow", "allow"]
+
+
+def test_sections_unlike_the_others_of_a_large_host_stay_apart(spark):
+    letters = [chr(97 + i % 26) + chr(97 + i // 26) for i in range(80)]
+    labelled = [("good.net", f"/{name}/{i}", 0) for name in letters for i in range(5)]
+    labelled += [("good.net", f"/spam/{i}", 1) for i in range(40)]
+    labelled += [("bad.net", f"/{name}/{i}", 1) for name in letters for i in range(5)]
+    labelled += [("bad.net", f"/news/{i}", 0) for i in range(40)]
+    urls = ["http://good.net/spam/999", "http://good.net/aa/9", "http://good.net/new/9",
+            "http://bad.net/news/999", "http://bad.net/aa/9", "http://bad.net/new/9"]
+    pages = spark.createDataFrame([(i, url, None, None) for i, url in enumerate(urls)], PAGES)
+    found = judge(pages, spark.createDataFrame(labelled, LABELLED))
+    assert [r.verdict for r in sorted(found.collect())] == [
+        "block", "allow", "allow", "allow", "block", "block"]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duskfall.llm import (chat, embedding_duplicates, html_text, mixing, near_duplicates, packing,
-                          quality_classifier, quality_rules, url_filter, warc)
+                          piece_tokenizer, quality_classifier, quality_rules, url_filter, warc)
 from duskfall.llm.storage import new_folder
 
 
@@ -82,3 +82,14 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its group of near duplicates by pairs of words."""
     return near_duplicates.duplicates(_table(spark, folder, "documents"), shingle_words=2)
+
+
+def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document encoded to ids and decoded again: digests of the ids and of the text."""
+    encoded = _table(spark, folder, "documents").select(
+        "doc_id", piece_tokenizer.encode(F.col("text")).alias("ids"))
+    digest = lambda text: F.sha2(text, 256)
+    return encoded.select(
+        "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
+        digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
+        digest(piece_tokenizer.decode(F.col("ids"))).alias("decoded_sha256"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from duskfall.llm import (chat, embedding_duplicates, html_text, mixing, near_duplicates, packing,
-                          piece_tokenizer, quality_classifier, quality_rules, url_filter, warc)
+                          piece_tokenizer, quality_classifier, quality_rules, source_divergence,
+                          url_filter, warc)
 from duskfall.llm.storage import new_folder
 
 
@@ -93,3 +94,8 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", F.size("ids").cast("bigint").alias("n_tokens"),
         digest(F.array_join(F.col("ids").cast("array<string>"), ",")).alias("ids_sha256"),
         digest(piece_tokenizer.decode(F.col("ids"))).alias("decoded_sha256"))
+
+
+def source_term_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language are apart, and the terms that set each apart."""
+    return source_divergence.divergence(_table(spark, folder, "documents"))

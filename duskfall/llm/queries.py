@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from duskfall.llm import (chat, embedding_duplicates, html_text, mixing, near_duplicates, packing,
-                          piece_tokenizer, quality_classifier, quality_rules, source_divergence,
-                          url_filter, warc)
+from duskfall.llm import (chat, embedding_duplicates, filter_interactions, html_text, mixing,
+                          near_duplicates, packing, piece_tokenizer, quality_classifier,
+                          quality_rules, source_divergence, url_filter, warc)
 from duskfall.llm.storage import new_folder
 
 
@@ -99,3 +99,9 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def source_term_divergence(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language are apart, and the terms that set each apart."""
     return source_divergence.divergence(_table(spark, folder, "documents"))
+
+
+def filter_interaction_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What each step of each order of the quality filters removes, by source."""
+    return filter_interactions.interactions(_table(spark, folder, "documents"),
+                                            _table(spark, folder, "labels"))

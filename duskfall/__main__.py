@@ -1,13 +1,14 @@
 """Command line for the jobs: ``python -m duskfall <command> ...``.
 
     ingest        LANDING BRONZE CHECKPOINT            stream unseen files into bronze
-    refresh       LANDING TARGET BRONZE CHECKPOINT     ingest, then rewrite every layer
-    full-refresh  LANDING TARGET STATE                 reset ingest state and rebuild
+    refresh       LANDING TARGET                       ingest new files, publish every layer
+    full-refresh  LANDING TARGET                       the same from all present files
     timeline      TARGET EPISODE [--phase LABEL]       show an episode of the published timeline
     query         NAME FOLDER [--rows N] [--out PATH]  run a query over record tables
 
-``refresh`` and ``full-refresh`` take ``--register silver=CATALOG.SCHEMA`` (also ``gold``) to list
-a layer's tables in the session catalog.
+``refresh`` and ``full-refresh`` take ``--register silver=CATALOG.SCHEMA`` (also ``bronze`` and
+``gold``) to list a layer's tables in the session catalog, and ``--inputs CATALOG.SCHEMA`` for the
+names by which the performance tables read their records.
 
 Session settings come from the usual Spark configuration (spark-submit, spark-defaults);
 the jobs' recommended settings are applied where they are unset.
@@ -33,8 +34,8 @@ def _session() -> SparkSession:
 
 def _layer_namespace(text: str) -> tuple[str, str]:
     layer, _, namespace = text.partition("=")
-    if layer not in ("silver", "gold") or not namespace:
-        raise argparse.ArgumentTypeError("expected silver=CATALOG.SCHEMA or gold=CATALOG.SCHEMA")
+    if layer not in ("bronze", "silver", "gold") or not namespace:
+        raise argparse.ArgumentTypeError("expected a layer and its schema: gold=CATALOG.SCHEMA")
     return layer, namespace
 
 
@@ -47,16 +48,13 @@ def main(argv: list[str] | None = None) -> int:
     ingest.add_argument("bronze")
     ingest.add_argument("checkpoint")
     ingest.add_argument("--files-per-batch", type=int, default=10_000)
-    refresh = sub.add_parser("refresh")
-    for name in ("landing", "target", "bronze", "checkpoint"):
-        refresh.add_argument(name)
-    refresh.add_argument("--min-games", type=int, default=20)
-    full = sub.add_parser("full-refresh")
-    for name in ("landing", "target", "state"):
-        full.add_argument(name)
-    full.add_argument("--min-games", type=int, default=20)
-    for job in (refresh, full):
+    for name in ("refresh", "full-refresh"):
+        job = sub.add_parser(name)
+        job.add_argument("landing")
+        job.add_argument("target")
+        job.add_argument("--min-games", type=int, default=20)
         job.add_argument("--register", action="append", default=[], type=_layer_namespace)
+        job.add_argument("--inputs")
     timeline = sub.add_parser("timeline")
     timeline.add_argument("target")
     timeline.add_argument("episode", type=int)
@@ -72,18 +70,17 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "ingest":
         from duskfall.streaming.ingest import run_ingest
         run_ingest(spark, args.landing, args.bronze, args.checkpoint, args.files_per_batch)
-    elif args.command == "refresh":
-        from duskfall.plans.publish import refresh_from_landing
-        refresh_from_landing(spark, args.landing, args.target, args.bronze, args.checkpoint,
-                             args.min_games,
-                             namespaces=dict(args.register)).show(truncate=False)
-    elif args.command == "full-refresh":
-        from duskfall.plans.publish import full_refresh
-        full_refresh(spark, args.landing, args.target, args.state, args.min_games,
-                     dict(args.register)).show(truncate=False)
+    elif args.command in ("refresh", "full-refresh"):
+        from duskfall.plans import publish
+        job = publish.full_refresh if args.command == "full-refresh" else publish.refresh_from_landing
+        job(spark, args.landing, args.target, args.min_games, namespaces=dict(args.register),
+            inputs=args.inputs).show(truncate=False)
     elif args.command == "timeline":
-        from duskfall.plans.publish import stored_timeline
-        episode = stored_timeline(spark, args.target, args.episode, args.phase)
+        from duskfall.plans.publish import current, stored_timeline
+        version = current(spark, args.target)
+        if version is None or version.folder is None:
+            parser.error(f"nothing is published at {args.target}")
+        episode = stored_timeline(spark, version.folder, args.episode, args.phase)
         episode.show(episode.count(), truncate=False)
     else:
         from duskfall import queries

@@ -50,6 +50,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 DECODE_OK = "ok"
 DECODE_PROBLEMS = ("not_utf8", "malformed", "duplicate_key", "non_finite")
 
+# Options of the parser for long strings: it must be as strict as the usual one in all else.
+_LONG_STRINGS = ("'singleVariantColumn', 'v', 'maxStringLen', '2147483647', "
+                 "'allowNonNumericNumbers', 'false', 'allowSingleQuotes', 'false'")
+
 INTEGER_VARIANT_TYPES = ("TINYINT", "SMALLINT", "INT", "BIGINT")
 
 
@@ -66,8 +70,13 @@ def without_bom(content: Column) -> Column:
 
 
 def wrapped_parse_sql(text: str, nonce: str) -> str:
-    """SQL parsing ``[<text>,"<nonce>"]``; feed the result to ``unwrap_sql``."""
-    return f"try_parse_json(concat('[', {text}, ',\"', {nonce}, '\"]'))"
+    """SQL parsing ``[<text>,"<nonce>"]``; feed the result to ``unwrap_sql``.
+
+    What the usual parser rejects is tried once more by the one that takes strings of any length.
+    """
+    wrapped = f"concat('[', {text}, ',\"', {nonce}, '\"]')"
+    return (f"coalesce(try_parse_json({wrapped}), "
+            f"from_json({wrapped}, 'v variant', map({_LONG_STRINGS})).v)")
 
 
 def unwrap_sql(wrapped: str, nonce: str) -> str:

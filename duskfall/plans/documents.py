@@ -40,8 +40,8 @@ RULES = (
     "player_mismatch", "bad_action", "batch_count", "bad_event", "initial_role_mismatch",
 )
 
-# Status of a file that is valid JSON but holds a string, key or number too long for Spark's parser,
-# or is too large for it as a whole.
+# Status of a file that is valid JSON but holds a key or number too long for Spark's parser, or is
+# nested too deeply or too large for it as a whole. Strings may have any length.
 PARSER_LIMIT = "parser_limit"
 
 _INTS = J._sql_list(J.INTEGER_VARIANT_TYPES)

@@ -178,6 +178,34 @@ def elimination_log(outcomes: DataFrame, players: DataFrame) -> DataFrame:
                          F.row_number().over(w).cast("bigint").alias("elimination_number"))
 
 
+def reconcile_eliminations(deaths: DataFrame, players: DataFrame) -> DataFrame:
+    """Each player's final state beside their deaths in the event log, and whether the two agree.
+
+    ``deaths`` are rows of ``elimination_log``. Deaths of somebody who is no player of the game have
+    a row of their own. Of several deaths of a player, the first one counts for day and phase.
+    """
+    place = F.struct("batch_index", "entry_index")
+    logged = deaths.groupBy("episode_id", F.col("eliminated_player_id").alias("player_id")).agg(
+        F.count(F.lit(1)).alias("logged_deaths"),
+        F.min_by(F.struct("day", "phase"), place).alias("first"))
+    roster = players.select("episode_id", "player_id", "seat_index", "is_alive_final",
+                            "eliminated_during_day", "eliminated_during_phase",
+                            F.lit(True).alias("is_player"))
+    both = roster.join(logged, ["episode_id", "player_id"], "full").select(
+        "*", F.col("first.day").alias("logged_day"), F.col("first.phase").alias("logged_phase"))
+    alive, is_logged = F.col("is_alive_final"), F.col("logged_deaths").isNotNull()
+    same = (F.col("eliminated_during_day").eqNullSafe(F.col("logged_day"))
+            & F.col("eliminated_during_phase").eqNullSafe(F.col("logged_phase")))
+    status = (F.when(F.col("is_player").isNull(), "unknown_player")
+              .when(F.col("player_id").isNull() | alive.isNull(), "incomplete")
+              .when(alive & is_logged, "logged_but_alive")
+              .when(~alive & ~is_logged, "not_logged")
+              .when(~alive & ~same, "differs").otherwise("agrees"))
+    return both.select("episode_id", "player_id", "seat_index",
+                       F.coalesce("logged_deaths", F.lit(0)).cast("bigint").alias("logged_deaths"),
+                       "logged_day", "logged_phase", status.alias("status"))
+
+
 def check_initial_roles(events: DataFrame, players: DataFrame) -> DataFrame:
     """Game-start announcements naming an unknown player or a different role or team."""
     starts = events.where(F.col("event_name") == "game_start").select(

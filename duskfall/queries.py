@@ -407,3 +407,39 @@ def seer_inspection_yield(spark: SparkSession, folder: str) -> DataFrame:
 def role_survival_by_day(spark: SparkSession, folder: str) -> DataFrame:
     t = GameTables(spark, folder)
     return perf.role_survival_by_day(perf.player_results(t.players(), t.episodes()), t.episodes())
+
+
+def reconcile_eliminations(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import reports
+    return reports.reconcile_eliminations(elimination_log(spark, folder),
+                                          GameTables(spark, folder).players())
+
+
+def payload_field_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import payload_fields
+    t = GameTables(spark, folder)
+    return payload_fields.payload_field_inventory(
+        payload_fields.stored_payloads(t.episodes(), t.actions(), t.events()))
+
+
+def model_head_to_head(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import ratings
+    return ratings.model_head_to_head(_results(spark, folder))
+
+
+def model_strength_ratings(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import ratings
+    return ratings.model_strength_ratings(_results(spark, folder))
+
+
+def recover_audit_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Normalize the clean listing, then look its action records' texts up in the same files."""
+    from duskfall.plans.audit_text import recover_audit_text as recover
+    from duskfall.plans.records import record_tables
+    from duskfall.sources.files import from_listing, spread_files
+    from duskfall.streaming.ingest import bronze_rows
+    files = spread_files(from_listing(GameTables(spark, folder).table("files_clean")),
+                         spark.sparkContext.defaultParallelism)
+    bronze = _run_folder(spark, "bronze")
+    bronze_rows(files).write.parquet(bronze)
+    return recover(record_tables(spark.read.parquet(bronze))["actions"], files)

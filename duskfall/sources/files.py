@@ -21,7 +21,8 @@ BINARY_FILE_SCHEMA = T.StructType([
 ])
 
 
-MOST_LEVELS = 12
+class UnreadableFiles(RuntimeError):
+    """The landing folder holds episode files that Spark's file source passes over."""
 
 
 def file_name(path: Column) -> Column:
@@ -52,13 +53,29 @@ def read_listing(spark: SparkSession, parquet_path: str) -> DataFrame:
     return from_listing(spark.read.parquet(parquet_path))
 
 
-def whole_folder(folder: str) -> str:
-    """A path pattern for a folder with everything in it, down to ``MOST_LEVELS`` levels.
+def _entries(spark: SparkSession, pattern: str):
+    """What lies at a path pattern, as the Hadoop file system lists it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or []
 
-    Spark's listing leaves out names that start with ``_`` or ``.``, folders included, unless they
-    are named as roots. So the pattern names the folder and every such entry below it."""
-    hidden = [f"{'/*' * level}/[_.]*" for level in range(MOST_LEVELS)]
-    return f"{folder.rstrip('/')}{{{','.join(['', *hidden])}}}"
+
+def whole_folder(spark: SparkSession, folder: str) -> str:
+    """A path pattern for a folder with everything in it, at any depth.
+
+    Spark's listing leaves out names that start with ``_`` or ``.`` or end in ``._COPYING_``,
+    folders included, unless they are named as roots. So the pattern names the folder and all such
+    entries, level by level. A file with such a name is left out even so; if it is an episode file,
+    the listing fails and names it.
+    """
+    folder, hidden, level = folder.rstrip("/"), [], ""
+    while len(_entries(spark, f"{folder}{level}/*")):
+        unread = [str(entry.getPath()) for entry in _entries(spark, f"{folder}{level}/.*.json")
+                  if entry.isFile() and entry.getLen() > 0]
+        if unread:
+            raise UnreadableFiles(f"rename files whose names start with a dot: {', '.join(unread)}")
+        hidden += [f"{level}/[_.]*", f"{level}/*._COPYING_"]
+        level += "/*"
+    return f"{folder}{{{','.join(['', *hidden])}}}" if hidden else folder
 
 
 def read_landing(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,7 +84,7 @@ def read_landing(spark: SparkSession, folder: str) -> DataFrame:
            .option("pathGlobFilter", "*.json")
            .option("recursiveFileLookup", "true")
            .schema(BINARY_FILE_SCHEMA)
-           .load(whole_folder(folder)))
+           .load(whole_folder(spark, folder)))
     return from_listing(raw)
 
 

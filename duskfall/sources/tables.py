@@ -39,14 +39,15 @@ class GameTables:
         return self.table("files")
 
 
-def read_layer(spark: SparkSession, namespace: str, name: str) -> DataFrame:
-    """Scan ``name`` from a two-part ``catalog.schema`` namespace.
-
-    Each identifier is back-quoted, so names are never spliced into SQL text.
-    Any other namespace shape is rejected.
-    """
+def qualified_name(namespace: str, name: str) -> str:
+    """``name`` in a two-part ``catalog.schema`` namespace, every identifier back-quoted, so that
+    names are never spliced into SQL text. Any other namespace shape is rejected."""
     parts = namespace.split(".")
     if len(parts) != 2 or not all(parts):
         raise ValueError(f"namespace must look like catalog.schema, got {namespace!r}")
-    quoted = ".".join("`" + p.replace("`", "``") + "`" for p in [*parts, name])
-    return spark.read.table(quoted)
+    return ".".join("`" + part.replace("`", "``") + "`" for part in [*parts, name])
+
+
+def read_layer(spark: SparkSession, namespace: str, name: str) -> DataFrame:
+    """Scan the table or view ``name`` of a ``catalog.schema`` namespace."""
+    return spark.read.table(qualified_name(namespace, name))

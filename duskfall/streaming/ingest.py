@@ -63,7 +63,7 @@ def file_stream(spark: SparkSession, landing: str,
               .option("maxFileAge", MAX_FILE_AGE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return from_listing(reader.load(whole_folder(landing)))
+    return from_listing(reader.load(whole_folder(spark, landing)))
 
 
 def start_ingest(spark: SparkSession, landing: str, bronze: str, checkpoint: str,

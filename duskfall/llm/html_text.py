@@ -50,8 +50,10 @@ TOKEN = re.compile(
     r"|<(?P<close>/?)(?P<name>[a-z][a-z0-9]*)(?P<rest>(?:[^>\"']|\"[^\"]*\"|'[^']*')*)(?:>|\Z)"
     r"|<[!?/][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
+OWN_HEADER = re.compile(r"(?<![^\s_-])(?:header|masthead)(?![^\s_\d-])", re.IGNORECASE)
+# A layout named "with-sidebar" holds the article as well, so such words tell nothing.
 SIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menus?|breadcrumbs?|footer"
+    r"(?:^|(?<!\bwith)(?<!\bhas)(?<!\bno)[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menus?|breadcrumbs?|footer"
     r"|header|masthead|sidebar|widget|related|share|social|comments?|disqus|replies|notices?"
     r"|cookies?|consent|gdpr|popup|modal|newsletter|subscribe|complementary|contentinfo)"
     r"(?=$|[\s_\d-])", re.IGNORECASE)
@@ -65,12 +67,15 @@ INLINE = frozenset((
 
 
 def _kind(name: str, rest: str, outer: int) -> int:
-    """The kind of a container from its tag and names. What stands aside stays aside."""
+    """The kind of a container from its tag and names. What stands aside stays aside. Within an
+    article, a header is that of the article."""
     if outer == SIDE or name in SIDE_TAGS or (name == "header" and outer != MAIN):
         return SIDE
     named = " ".join("".join(found) for found in NAMES.findall(rest)) if rest else ""
     if name in ("article", "main"):
         return SIDE if re.search(r"(?:^|[\s_-])comments?(?=$|[\s_\d-])", named, re.I) else MAIN
+    if outer == MAIN:
+        named = OWN_HEADER.sub(" ", named)
     return SIDE if named and name != "body" and SIDE_WORDS.search(named) else outer
 
 

@@ -1,10 +1,10 @@
 """Filtering pages by url: fixed rules first, then a tree of path templates per host.
 
-A template is a path whose variable segments are wildcards. Labelled urls tell how many pages
-of a template are bad. A branch whose share of bad pages doesn't differ from that of its
-siblings is judged together with them, so small branches lean on more labels, and a template is
-rejected if its smoothed share is above a limit. A page belongs to the branch of its own segment,
-and to the wildcard only if there is none. All steps are DataFrame operations.
+A template is a path whose variable segments are wildcards. Labelled urls tell how many pages are
+bad. From the root of a host down, a branch stands apart if its share of bad pages differs from
+that of its siblings; all others of a place merge into one wildcard, so small branches lean on each
+other's labels. This holds at every depth and for any number of branches. A template is rejected if
+its smoothed share is above a limit. All steps are DataFrame operations.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from duskfall.llm.storage import durable
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # (verdict, host, path): the host with all its subdomains, and paths that start so.
 RULES = (
@@ -23,13 +25,12 @@ RULES = (
     ("allow", "com", "/fr/"),
     ("block", "com", "/de/"),
 )
-MOST_BRANCHES = 50
 LEAST_PAGES = 10
-LEVELS = 3
 PRIOR_PAGES = 10.0
 DIFFERENCE = 3.0
 MOST_BAD = 0.5
-FEW_TEMPLATES = 100_000
+MERGED = "?"  # the wildcard of a place; no path holds a question mark
+MOST_BROADCAST_CHARACTERS = 10_000_000
 
 
 def host_of(url: Column) -> Column:
@@ -53,11 +54,14 @@ def matching_rule(host: Column, path: Column,
     return found
 
 
-def _segments(path: Column) -> list[Column]:
-    """The first segments of a path with their numbers as wildcards; deeper ones are one."""
+def _segments(path: Column) -> Column:
+    """The segments of a path, with a star for each number in them."""
     plain = F.regexp_replace(F.regexp_replace(path, r"[0-9]+", "*"), r"^/|/$", "")
-    parts = F.split(plain, "/", LEVELS)
-    return [F.coalesce(F.get(parts, F.lit(k)), F.lit("")) for k in range(LEVELS)]
+    return F.split(plain, "/")
+
+
+def _segment(level: int) -> Column:
+    return F.coalesce(F.get("segments", F.lit(level)), F.lit(""))
 
 
 def _differs(bad: Column, pages: Column, share: Column) -> Column:
@@ -65,52 +69,63 @@ def _differs(bad: Column, pages: Column, share: Column) -> Column:
     return F.abs(bad / pages - share) > DIFFERENCE * F.sqrt(share * (1 - share) / pages)
 
 
-def template_tree(labelled: DataFrame) -> DataFrame:
-    """Judged templates, for rows of ``host``, ``path`` and ``bad`` (0 or 1).
+def _step_down(rows: DataFrame, apart: DataFrame, level: int) -> DataFrame:
+    """Move each row's ``place`` one level down: to the branch of its own segment if that stands
+    apart, else to the wildcard."""
+    own = apart.where(F.col("level") == level).select(
+        "host", "place", F.col("segment").alias("own"), F.lit(True).alias("is_apart"))
+    found = rows.withColumn("own", _segment(level)).join(own, ["host", "place", "own"], "left")
+    below = F.concat("place", F.lit("/"), F.when(F.col("is_apart"), F.col("own")).otherwise(MERGED))
+    return found.withColumn("place", below).drop("own", "is_apart")
+
+
+def template_tree(labelled: DataFrame) -> tuple[DataFrame, DataFrame, int]:
+    """The judged templates of rows of ``host``, ``path`` and ``bad`` (0 or 1), the branches that
+    stand apart, and the number of levels.
 
-    From the root of each host down, the segments of a place with more than ``MOST_BRANCHES``
-    different ones become one wildcard, but for those with at least ``LEAST_PAGES`` labels whose
-    share of bad pages differs from that of the others. Returned per template: ``host``, ``s0`` to ``s2``,
-    ``n_pages``, ``n_bad`` and ``bad_share``. Rows without a label are left out.
+    Templates have ``host``, ``place``, ``n_pages``, ``n_bad`` and ``bad_share``; branches have
+    ``level``, ``host``, ``place`` and ``segment``. A branch needs ``LEAST_PAGES`` labels to stand
+    apart, so levels that no host has so many labels for are left out. Rows without a label count
+    for nothing.
     """
-    names = [f"s{k}" for k in range(LEVELS)]
-    counts = (labelled.where("bad IS NOT NULL")
-              .select("host", "bad", *[c.alias(n) for n, c in zip(names, _segments(F.col("path")),
-                                                                  strict=True)])
-              .groupBy("host", *names).agg(F.count("*").alias("n_pages"),
-                                           F.sum("bad").alias("n_bad")))
-    for k, name in enumerate(names):
-        place = ["host", *names[:k]]
-        branches = counts.groupBy(*place, name).agg(F.sum("n_pages").alias("pages"),
-                                                    F.sum("n_bad").alias("bad"))
-        wide = (branches.groupBy(*place).agg(F.count("*").alias("branches"),
-                                             F.sum("pages").alias("all_pages"),
-                                             F.sum("bad").alias("all_bad"))
-                .where(F.col("branches") > MOST_BRANCHES))
-        others = ((F.col("all_bad") - F.col("bad")
+    counts = durable(labelled.where("bad IS NOT NULL AND host IS NOT NULL")
+                     .groupBy("host", _segments(F.coalesce("path", F.lit(""))).alias("segments"))
+                     .agg(F.count("*").alias("n_pages"), F.sum("bad").alias("n_bad"))
+                     .withColumn("place", F.lit("")))
+    sums = [F.sum(name).alias(name) for name in ("n_pages", "n_bad")]
+    depths = counts.select("host", "n_pages", F.explode(F.sequence(F.lit(1), F.size("segments")))
+                           .alias("depth")).groupBy("host", "depth").agg(sums[0])
+    levels = depths.where(F.col("n_pages") >= LEAST_PAGES).agg(F.max("depth")).first()[0] or 0
+    apart = None
+    for level in range(levels):
+        branches = counts.groupBy("host", "place", _segment(level).alias("segment")).agg(*sums)
+        places = branches.groupBy("host", "place").agg(F.sum("n_pages").alias("all_pages"),
+                                                       F.sum("n_bad").alias("all_bad"))
+        others = ((F.col("all_bad") - F.col("n_bad")
                    + PRIOR_PAGES * F.col("all_bad") / F.col("all_pages"))
-                  / (F.col("all_pages") - F.col("pages") + PRIOR_PAGES))
-        merged = (branches.join(wide, place)
-                  .where(~((F.col("pages") >= LEAST_PAGES)
-                           & _differs(F.col("bad"), F.col("pages"), others)))
-                  .select(*place, name, F.lit(True).alias("merged")))
-        counts = (counts.join(merged, [*place, name], "left")
-                  .withColumn(name, F.when(F.col("merged"), "*").otherwise(F.col(name)))
-                  .groupBy("host", *names).agg(F.sum("n_pages").alias("n_pages"),
-                                               F.sum("n_bad").alias("n_bad")))
-    siblings = counts.groupBy("host", *names[1:]).agg(F.sum("n_pages").alias("all_pages"),
-                                                      F.sum("n_bad").alias("all_bad"))
-    base_share = labelled.agg(F.avg("bad")).first()[0] or 0.0
-    both = counts.join(siblings, ["host", *names[1:]])
-    rest = (F.col("all_bad") + PRIOR_PAGES * base_share) / (F.col("all_pages") + PRIOR_PAGES)
-    differs = _differs(F.col("n_bad"), F.col("n_pages"), rest)
-    own = (F.col("n_bad") + PRIOR_PAGES * rest) / (F.col("n_pages") + PRIOR_PAGES)
-    return both.select("host", *names, "n_pages", "n_bad",
-                       F.when(differs, own).otherwise(rest).alias("bad_share"))
-
-
-def _has(name: str, segment: Column):
-    return lambda template: template[name] == segment
+                  / (F.col("all_pages") - F.col("n_pages") + PRIOR_PAGES))
+        found = durable(branches.where(F.col("n_pages") >= LEAST_PAGES)
+                        .join(places, ["host", "place"])
+                        .where(_differs(F.col("n_bad"), F.col("n_pages"), others))
+                        .select(F.lit(level).alias("level"), "host", "place", "segment"))
+        apart = found if apart is None else apart.unionByName(found)
+        counts = durable(_step_down(counts, found, level))
+    if apart is None:
+        apart = counts.limit(0).select(F.lit(0).alias("level"), "host", "place",
+                                       F.lit("").alias("segment"))
+    templates = counts.groupBy("host", "place").agg(*sums)
+    overall = F.lit(labelled.agg(F.avg("bad")).first()[0] or 0.0)
+    hosts = counts.groupBy("host").agg(
+        ((F.sum("n_bad") + PRIOR_PAGES * overall) / (F.sum("n_pages") + PRIOR_PAGES)).alias("prior"))
+    share = (F.col("n_bad") + PRIOR_PAGES * F.col("prior")) / (F.col("n_pages") + PRIOR_PAGES)
+    return templates.join(hosts, "host").withColumn("bad_share", share).drop("prior"), apart, levels
+
+
+def _small(table: DataFrame) -> DataFrame:
+    """The table, marked for broadcast if all its text together is short."""
+    names = [name for name, kind in table.dtypes if kind == "string"]
+    size = table.agg(F.sum(sum((F.length(name) for name in names), F.lit(20)))).first()[0] or 0
+    return F.broadcast(table) if size <= MOST_BROADCAST_CHARACTERS else table
 
 
 def judge(pages: DataFrame, labelled: DataFrame, id_col: str = "page_id", url_col: str = "url",
@@ -118,26 +133,20 @@ def judge(pages: DataFrame, labelled: DataFrame, id_col: str = "page_id", url_co
     """One row per page: ``page_id``, ``host``, ``path``, ``rule`` and ``verdict``.
 
     A page that no rule fits is blocked if its template is rejected; hosts and templates
-    without labels are allowed, and so are null urls. Repeated rows give repeated rows.
+    without labels are allowed, and so are null urls. Repeated rows give repeated rows. Only the id
+    and the url are read, so other columns may have any names.
     """
-    names = [f"s{k}" for k in range(LEVELS)]
-    tree = template_tree(labelled).withColumn("rejected", F.col("bad_share") > most_bad)
+    templates, apart, levels = template_tree(labelled)
+    rejected = _small(durable(templates.where(F.col("bad_share") > most_bad).select(
+        "host", "place", F.lit(True).alias("rejected"))))
+    apart = _small(apart)
     rows = (pages.select(F.col(id_col), host_of(F.col(url_col)).alias("host"),
                          path_of(F.col(url_col)).alias("path"))
-            .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
-    rows = rows.withColumn("at", F.struct(*[part.alias(name) for part, name in zip(
-        _segments(F.col("path")), names, strict=True)]))
-    template = tree.groupBy(F.col("host").alias("bad_host")).agg(
-        F.collect_list(F.struct(*names, "rejected")).alias("templates"),
-        F.bool_or("rejected").alias("any")).where("any").drop("any")
-    few = template.limit(FEW_TEMPLATES + 1).count() <= FEW_TEMPLATES
-    joined = rows.join(F.broadcast(template) if few else template,
-                       rows["host"] == F.col("bad_host"), "left")
-    for name in names:
-        joined = joined.withColumn("own", F.filter("templates", _has(name, F.col("at")[name]))).withColumn(
-            "templates", F.when(F.size("own") > 0, F.col("own")).otherwise(
-                F.filter("templates", _has(name, F.lit("*")))))
-    fits = F.exists("templates", lambda template: template["rejected"])
-    return joined.select(id_col, "host", "path", F.col("found.rule").alias("rule"),
-                         F.coalesce("found.verdict", F.when(fits, "block"), F.lit("allow"))
-                         .alias("verdict"))
+            .withColumn("found", matching_rule(F.col("host"), F.col("path"), rules))
+            .withColumns({"segments": _segments(F.col("path")), "place": F.lit("")}))
+    for level in range(levels):
+        rows = _step_down(rows, apart, level)
+    return rows.join(rejected, ["host", "place"], "left").select(
+        id_col, "host", "path", F.col("found.rule").alias("rule"),
+        F.coalesce("found.verdict", F.when(F.col("rejected"), "block"), F.lit("allow"))
+        .alias("verdict"))

@@ -14,6 +14,7 @@ import re
 import uuid
 import zlib
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
@@ -74,19 +75,25 @@ def write_archives(pages: DataFrame, folder: str, id_col: str = "page_id", url_c
     ).write.option("lineSep", END_OF_RECORD).option("compression", "gzip").text(folder)
 
 
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub(r"^file:/*", "file:///", uri))
+def _open(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system and the path in it of a path as Spark writes it, which escapes nothing."""
+    if re.match(r"\w+:/", path):
+        path = quote(re.sub(r"^file:/*", "file:///", path), safe="/:@")
+    return fs.FileSystem.from_uri(path)
 
 
 def _inflated(stream) -> Iterator[bytes]:
-    """The content of a gzip file of one or more members."""
-    inflater = zlib.decompressobj(31)
+    """The content of a gzip file of one or more members, all of which must be complete."""
+    inflater = None
     while data := stream.read(CHUNK):
         while data:
+            inflater = inflater or zlib.decompressobj(31)
             yield inflater.decompress(data)
             data = inflater.unused_data
             if inflater.eof:
-                inflater = zlib.decompressobj(31)
+                inflater = None
+    if inflater:
+        raise ValueError("the archive is cut off")
 
 
 def split_records(chunks: Iterator[bytes]) -> Iterator[bytes]:
@@ -123,8 +130,11 @@ def parse_headers(record: bytes) -> tuple[dict[str, str], bytes]:
 
 def _normalise_file(source: str, target_folder: str) -> None:
     """Write the archive and its index under a temporary name first, so that a task that is
-    run again replaces whole files by equal ones."""
-    name = re.sub(r"(\.warc|\.txt)?\.gz$", "", os.path.basename(source)) + ".warc.gz"
+    run again replaces whole files by equal ones. The name ends in a digest of the source's path,
+    as archives in different folders may be named alike."""
+    stem = re.sub(r"(\.warc|\.txt)?\.gz$", "", os.path.basename(source))
+    digest = hashlib.sha256(source.encode()).hexdigest()[:16]
+    name = f"{re.sub(r'[^0-9A-Za-z.-]', '_', stem).lstrip('._')}-{digest}.warc.gz"
     system, folder = _open(target_folder)
     system.create_dir(folder, recursive=True)
     own = f"{folder}/.{uuid.uuid4().hex}"

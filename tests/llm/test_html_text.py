@@ -25,6 +25,13 @@ def test_pages_without_an_article_element():
     assert found.split("\n") == ["A title here"] + [(long[3:-5]).strip()] * 2
 
 
+def test_layouts_named_for_what_surrounds_the_article():
+    inner = ('<article><header class="entry-header"><h1>Title</h1></header><p>Text of it.</p>'
+             '<div class="share-header">Share</div></article><div class="sidebar">Side</div>')
+    for name in ("layout with-sidebar", "has-menu", "no-sidebar wide"):
+        assert main_text(f'<div class="{name}">{inner}</div>') == "Title\nText of it."
+
+
 def test_odd_pages(spark):
     pages = [(1, None, "t"), (2, "", "t"), (3, "<article>cut off &am", "t"), (4, "<article>a<di", "t"),
              (5, "<article>" + "<p>word</p>" * 5000, "t"), (5, "<p", None), (None, "<!-- open", None)]

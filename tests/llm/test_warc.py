@@ -1,6 +1,8 @@
 import gzip
 import hashlib
 
+import pytest
+
 from duskfall.llm import warc
 from duskfall.llm.storage import new_folder
 
@@ -39,3 +41,20 @@ def test_every_page_comes_back_and_copies_refer_to_the_first(spark):
 def test_empty_table(spark):
     _, records, _ = round_trip(spark, spark.createDataFrame([], PAGES))
     assert records.collect() == []
+
+
+def test_archives_of_one_name_and_cut_archives(spark, tmp_path):
+    record = lambda i: (f"WARC/1.1\r\nWARC-Type: resource\r\nWARC-Record-ID: <{i}>\r\n"
+                        "Content-Length: 2\r\n\r\nab\r\n\r\n").encode()
+    for folder in "ab":
+        (tmp_path / "in" / folder).mkdir(parents=True)
+        (tmp_path / "in" / folder / "x, 1.warc.gz").write_bytes(gzip.compress(record(folder)))
+    index = warc.normalise(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    assert sorted(r.record_id for r in index.collect()) == ["<a>", "<b>"]
+    assert warc.read_records(index, str(tmp_path / "out")).count() == 2
+
+    whole = gzip.compress(record("c") + record("d"))
+    for cut in (whole[:-9], whole[:-1], gzip.compress(record("c")) + whole[:20]):
+        (tmp_path / "in" / "a" / "x, 1.warc.gz").write_bytes(cut)
+        with pytest.raises(Exception, match="cut off|within a record"):
+            warc.normalise(spark, str(tmp_path / "in"), str(tmp_path / "cut"))

@@ -12,6 +12,8 @@ from __future__ import annotations
 import codecs
 import os
 import re
+from array import array
+from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
 
@@ -24,8 +26,11 @@ from pyspark.sql import functions as F
 from duskfall.llm.words import portions
 
 SPACE = "▁"  # how vocabularies write a space
-CACHED_PARTS = 200_000
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"
+CACHED_PARTS = 400_000
 CACHED_CHARACTERS = 64
+SHORT = 50
+NEVER = 1 << 62
 PLACE_BITS, LENGTH_BITS = 31, 8
 MOST_PLACES, MOST_LENGTH = (1 << PLACE_BITS) - 1, (1 << LENGTH_BITS) - 1
 
@@ -49,8 +54,10 @@ class Vocabulary(dict):
         self.pieces = {pieces[i].replace(SPACE, " "): i for i in merged}
         scores = {score: rank for rank, score in enumerate(
             sorted({model.get_score(i) for i in merged}, reverse=True))}
-        self.order = {piece: (scores[model.get_score(i)] << PLACE_BITS + LENGTH_BITS) + len(piece)
-                      for piece, i in self.pieces.items() if 1 < len(piece) <= MOST_LENGTH}
+        self.ranks = {piece: scores[model.get_score(i)] for piece, i in self.pieces.items()
+                      if 1 < len(piece) <= MOST_LENGTH}
+        self.order = {piece: (rank << PLACE_BITS + LENGTH_BITS) + len(piece)
+                      for piece, rank in self.ranks.items()}
         self.bytes = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self.parts = re.compile(self._part_pattern(), re.DOTALL)
         self.new: list[tuple[str, list[int]]] = []  # texts and the ids to be expected
@@ -64,22 +71,47 @@ class Vocabulary(dict):
         alone = re.escape("".join(c for c in ascii_only if not any(c in pair for pair in pairs)))
         follow = {pair[1] for pair in pairs if pair[0].isalpha()}
         ends = re.escape("".join(c for c in ascii_only if c not in follow))
-        word = rf" *[^\W\d_]++(?=[ {ends}]|\Z)"
+        word = rf" ?[{LATIN}]++(?=[ {ends}]|\Z)"
         return rf"{word}| *[^ {alone}]+|[^ ]| +" if alone else rf"{word}| *[^ ]+| +"
 
     def __missing__(self, part: str) -> bytes:
-        ids = np.array(self.merge(part), dtype="<i4").tobytes()
-        if self.prefix and not part[1:] or not part.startswith(self.prefix):
-            self.new.append((part, self.merge(self.prefix + part)))
+        found = self.merge(part)
+        if part.startswith(self.prefix) and part != self.prefix:
+            self.new.append((part[len(self.prefix):], found))
         else:
-            self.new.append((part[len(self.prefix):], np.frombuffer(ids, "<i4").tolist()))
+            self.new.append((part, self.merge(self.prefix + part)))
+        ids = array("i", found).tobytes()
         if len(self) < CACHED_PARTS and len(part) <= CACHED_CHARACTERS:
             self[part] = ids
         return ids
 
     def merge(self, part: str) -> list[int]:
-        """The ids of one part. An entry of the agenda is the pair's order of merging, its place
-        and its length in one number; it is out of date if either symbol has changed since."""
+        """The ids of one part."""
+        symbols = self._merge_short(part) if len(part) <= SHORT else self._merge_long(part)
+        ids = []
+        for symbol in symbols:
+            found = self.pieces.get(symbol)
+            ids += [self.bytes[byte] for byte in symbol.encode()] if found is None else [found]
+        return ids
+
+    def _merge_short(self, part: str) -> list[str]:
+        """The agenda is a list with the order of merging of each pair, in the order of the text."""
+        find, symbols = self.ranks.get, list(part)
+        agenda = [find(part[i:i + 2], NEVER) for i in range(len(part) - 1)]
+        while agenda and (best := min(agenda)) < NEVER:
+            i = agenda.index(best)
+            del agenda[i]
+            merged = symbols[i] = symbols[i] + symbols.pop(i + 1)
+            if i:
+                agenda[i - 1] = find(symbols[i - 1] + merged, NEVER)
+            if i < len(agenda):
+                agenda[i] = find(merged + symbols[i + 1], NEVER)
+        return symbols
+
+    def _merge_long(self, part: str) -> Iterator[str]:
+        """The agenda is a heap, so that time grows little faster than the text. An entry is the
+        pair's order of merging, its place and its length in one number; it is out of date if either
+        symbol has changed since."""
         find, size = self.order.get, len(part)
         symbols, after, before = list(part), list(range(1, size + 1)), list(range(-1, size))
         agenda = [order + (i << LENGTH_BITS) for i in range(size - 1)
@@ -103,11 +135,7 @@ class Vocabulary(dict):
             left = before[left]
             if left >= 0 and (order := find(symbols[left] + merged)):
                 heappush(agenda, order + (left << LENGTH_BITS))
-        ids = []
-        for symbol in filter(None, symbols):
-            found = self.pieces.get(symbol)
-            ids += [self.bytes[byte] for byte in symbol.encode()] if found is None else [found]
-        return ids
+        return filter(None, symbols)
 
     def encode(self, text: str) -> bytes:
         if not text:

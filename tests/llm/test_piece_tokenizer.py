@@ -37,12 +37,14 @@ def test_texts_of_any_characters(library):
 def test_a_long_text_without_spaces(library):
     text = "".join(random.Random(4).choices("theandtion", k=200_000))
     vocabulary = T.Vocabulary(T.default_vocabulary())
-    assert len(vocabulary.encode(text)) == 4 * len(library.encode(text))
+    assert vocabulary.merge(" " + text) == library.encode(text)
+    for size in range(T.SHORT - 3, T.SHORT + 4):
+        assert vocabulary.merge(" " + text[:size]) == library.encode(text[:size])
 
 
 def test_a_difference_from_the_library_is_an_error():
     vocabulary = T.Vocabulary(T.default_vocabulary())
-    vocabulary.order.clear()
+    vocabulary.ranks.clear()
     vocabulary.encode("the")
     with pytest.raises(ValueError, match="'the'"):
         vocabulary.check_new()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,13 +17,17 @@ def shared_folder(spark: SparkSession) -> str:
     if not folder:
         if not re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
             raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="duskfall-")
-        spark.conf.set("spark.checkpoint.dir", folder)
+        folder = _own_folder()
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
+@cache
+def _own_folder() -> str:
+    return tempfile.mkdtemp(prefix="duskfall-")
+
+
 def new_folder(spark: SparkSession, kind: str) -> str:
     """An unused path below the shared folder."""
     return f"{shared_folder(spark)}/{kind}-{uuid.uuid4().hex}"

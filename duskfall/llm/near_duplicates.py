@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from duskfall.llm.components import connected_components
 from duskfall.llm.storage import durable
-from duskfall.llm.words import Words, mix, portions
+from duskfall.llm.words import give_memory_back, Words, mix, portions
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80
@@ -262,8 +262,10 @@ def _joined(placed: DataFrame, details: DataFrame, compare) -> DataFrame:
 def _compare(most: int, least_percent: int | None = None):
     """Joining links of two blocks. Without a least similarity the sketches decide alone."""
     def run(members: pa.Array, others: pa.Array) -> pa.Array:
-        return pa.array([_joining_links(_block(one), _block(other), most, least_percent)
-                         for one, other in zip(members, others, strict=True)], LINKS)
+        found = pa.array([_joining_links(_block(one), _block(other), most, least_percent)
+                          for one, other in zip(members, others, strict=True)], LINKS)
+        give_memory_back()
+        return found
     return F.arrow_udf(run, "array<struct<a: bigint, b: bigint>>")
 
 

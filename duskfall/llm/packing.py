@@ -8,7 +8,6 @@ text is shuffled and memory does not grow with the data.
 
 from __future__ import annotations
 
-import ctypes
 import os
 import re
 import zlib
@@ -22,6 +21,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duskfall.llm.words import give_memory_back
+
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
 CACHED_PARTS = 400_000
@@ -111,15 +112,6 @@ class OpenSequences:
         return sequence, self.size - room
 
 
-def _give_memory_back() -> None:
-    """Return what a task has freed to the system. Python workers live on after a task, and what
-    they hold is missing to later stages."""
-    pa.default_memory_pool().release_unused()
-    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
-    if trim:
-        trim(0)
-
-
 def pack(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 0,
          size: int = SEQUENCE_TOKENS, most_open: int = OPEN_SEQUENCES,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -152,7 +144,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 0,
                                      base + sequence, offset, own))
                 yield _batch(rows, part.schema.field(0).type)
         del tokenizer, opened
-        _give_memory_back()
+        give_memory_back()
 
     kind = docs.schema[id_col].dataType.simpleString()
     return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(

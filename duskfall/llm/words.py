@@ -7,6 +7,7 @@ Memory follows the batch size, not the longest text: hashing goes window by wind
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from functools import cache
 
@@ -89,8 +90,18 @@ class Words:
         return out, np.arange(len(words)) + size <= last
 
 
+def give_memory_back() -> None:
+    """Return freed memory to the system. Python workers live on after a task, and what they hold
+    is missing to other tasks and later stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def portions(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list[bytes]]:
-    """The texts in order as UTF-8 (null: empty), in lists of about ``limit`` bytes."""
+    """The texts in order as UTF-8 (null: empty), in lists of about ``limit`` bytes. After the
+    last one, freed memory goes back to the system."""
     part, size = [], 0
     for value in texts.cast(pa.binary()):
         text = value.as_py() or b""
@@ -101,3 +112,5 @@ def portions(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list[bytes]]:
         size += len(text)
     if part:
         yield part
+    del part
+    give_memory_back()

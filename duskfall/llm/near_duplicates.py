@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from duskfall.llm.components import connected_components
 from duskfall.llm.storage import durable
-from duskfall.llm.words import give_memory_back, Words, mix, portions
+from duskfall.llm.words import Words, give_memory_back, mix, portions
 
 SHINGLE_WORDS = 5
 LEAST_PERCENT = 80

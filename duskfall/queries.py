@@ -443,3 +443,21 @@ def recover_audit_text(spark: SparkSession, folder: str) -> DataFrame:
     bronze = _run_folder(spark, "bronze")
     bronze_rows(files).write.parquet(bronze)
     return recover(record_tables(spark.read.parquet(bronze))["actions"], files)
+
+
+def win_rate_by_living_players(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import balance
+    return balance.win_rate_by_living_players(_results(spark, folder),
+                                              elimination_log(spark, folder))
+
+
+def rule_change_effects(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import balance
+    return balance.rule_change_effects(_results(spark, folder))
+
+
+def decision_contexts(spark: SparkSession, folder: str) -> DataFrame:
+    from duskfall.plans import knowledge, timeline
+    t = GameTables(spark, folder)
+    positioned = timeline.match_telemetry(t.actions(), timeline.event_fields(t.events()))
+    return knowledge.decision_contexts(positioned, t.events())

@@ -8,6 +8,7 @@ text is shuffled and memory does not grow with the data.
 
 from __future__ import annotations
 
+import json
 import os
 import re
 import zlib
@@ -28,19 +29,39 @@ OPEN_SEQUENCES = 1024
 CACHED_PARTS = 400_000
 BEFORE_PUNCTUATION = re.compile(rb"(?<=[a-z])(?=[.,!*$%&#])")
 PARTITION_SEQUENCES = 2**33
+GROUP_BYTES = 1 << 19
+# The rules of tokenizers whose words can be encoded one by one, as their files state them.
+WORD_NORMALIZER = {"type": "Sequence", "normalizers": [
+    {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"}]}
+WORD_SPLITTER = {"type": "Sequence", "pretokenizers": [
+    {"type": "Split", "behavior": "Removed", "invert": True, "pattern": {
+        "Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"}},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False}]}
+
+
+class WholeTextTokenizer:
+    """Ids of whole texts, as little-endian unsigned 32-bit integers, by any tokenizer."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        return [np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+                for text in texts]
 
 
 class WordTokenizer:
-    """Ids of whole texts, as little-endian unsigned 32-bit integers.
+    """The same ids, faster, for tokenizers that ``splits_words`` accepts.
 
-    The tokenizer ignores case and white space, and no token reaches over a space or from a
+    Such a tokenizer ignores case and white space, and no token reaches over a space or from a
     letter into punctuation. So a text's ids are those of its parts in order, and the ids of
-    a part are remembered. Parts that are new to a batch are encoded together.
+    a part are remembered. Parts that are new to a group of texts are encoded together. A long
+    text goes through in several groups, so memory doesn't follow its length.
     """
 
-    def __init__(self, path: str):
-        from tokenizers import Tokenizer
-        self.tokenizer = Tokenizer.from_file(path)
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
         self.known: dict[bytes, bytes] = {}
 
     def _ids(self, parts: list[bytes]) -> dict[bytes, bytes]:
@@ -55,22 +76,63 @@ class WordTokenizer:
                 for part, low, high in zip(parts, [0, *ends[:-1]], ends, strict=True)}
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        split = [_parts(text) for text in texts]
-        new = list({part for parts in split for part in parts if part not in self.known})
-        ids = self._ids(new) if new else {}
-        if len(self.known) < CACHED_PARTS:
-            self.known |= ids
-            ids = self.known
-        else:
-            ids = ChainMap(ids, self.known) if ids else self.known
-        return [b"".join([ids[part] for part in parts]) for parts in split]
-
-
-def _parts(text: str) -> list[bytes]:
+        out: list[list[bytes]] = [[] for _ in texts]
+        for group in _groups(texts):
+            split = [data.split(b" ") for _, data in group]
+            new = list({part for parts in split for part in parts if part not in self.known})
+            ids = self._ids(new) if new else {}
+            if len(self.known) < CACHED_PARTS:
+                self.known |= ids
+                ids = self.known
+            else:
+                ids = ChainMap(ids, self.known) if ids else self.known
+            for (number, _), parts in zip(group, split, strict=True):
+                out[number].append(b"".join([ids[part] for part in parts]))
+        return [b"".join(found) for found in out]
+
+
+def splits_words(tokenizer) -> bool:
+    """Whether a tokenizer treats case, spaces and words as ``WordTokenizer`` relies on."""
+    rules = [part and json.loads(part.__getstate__())
+             for part in (tokenizer.normalizer, tokenizer.pre_tokenizer)]
+    added = tokenizer.get_added_tokens_decoder().values()
+    return rules == [WORD_NORMALIZER, WORD_SPLITTER] and all(
+        token.content.startswith("<|") for token in added)
+
+
+def load_tokenizer(path: str) -> WordTokenizer | WholeTextTokenizer:
+    from tokenizers import Tokenizer
+    tokenizer = Tokenizer.from_file(path)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return (WordTokenizer if splits_words(tokenizer) else WholeTextTokenizer)(tokenizer)
+
+
+def _groups(texts: list[str]) -> Iterator[list[tuple[int, bytes]]]:
+    """The texts' numbers and prepared bytes, in groups of about ``GROUP_BYTES``. Longer texts are
+    cut at spaces."""
+    group, size = [], 0
+    for number, text in enumerate(texts):
+        data, at = _prepared(text), 0
+        while at >= 0:
+            cut = data.find(b" ", at + GROUP_BYTES)
+            part = data[at:] if cut < 0 else data[at:cut]
+            group.append((number, part))
+            size += len(part)
+            at = cut if cut < 0 else cut + 1
+            if size >= GROUP_BYTES:
+                yield group
+                group, size = [], 0
+    if group:
+        yield group
+
+
+def _prepared(text: str) -> bytes:
+    """The text with a space between any two of its parts."""
     data = text.encode().replace(b"\n", b" ")
     if b"<|" not in data:  # special tokens are written with <| and in lower case
         data = data.lower()
-    return BEFORE_PUNCTUATION.sub(b" ", data).split(b" ")
+    return BEFORE_PUNCTUATION.sub(b" ", data)
 
 
 class OpenSequences:
@@ -127,7 +189,7 @@ def pack(docs: DataFrame, tokenizer_file: str | None = None, end_id: int = 0,
     end = end_id.to_bytes(4, "little")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, opened = WordTokenizer(path), OpenSequences(size, most_open)
+        tokenizer, opened = load_tokenizer(path), OpenSequences(size, most_open)
         base = TaskContext.get().partitionId() * PARTITION_SEQUENCES
         for batch in batches:
             for low in range(0, batch.num_rows, 256):

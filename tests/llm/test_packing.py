@@ -4,9 +4,9 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
-from duskfall.llm.packing import OpenSequences, WordTokenizer, pack
+from duskfall.llm.packing import OpenSequences, WordTokenizer, load_tokenizer, pack
 from tests.llm.tables import no_documents, odd_documents
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -19,8 +19,10 @@ def ids_of(tokenizer, text):
 def test_remembered_parts_give_the_ids_of_whole_texts(spark, data_dir):
     texts = [r.text for r in spark.read.parquet(f"{data_dir}/sf0.001/documents.parquet").collect()]
     texts += ["", "Don't WE'RE x́ ́a <|endoftext|>b <|ENDOFTEXT|> A.B,c!!?", "　x\x85y\tz \x0b é",
-              "ΣΑΣ İI ﬁ 123 4x 日本語。 a…b", "'s'S it's.'t", "\n\n a\r\nb "]
-    tokenizer, fast = Tokenizer.from_file(FILE), WordTokenizer(FILE)
+              "ΣΑΣ İI ﬁ 123 4x 日本語。 a…b", "'s'S it's.'t", "\n\n a\r\nb ",
+              "Long, text.  " * 90_000, "x" * 1_200_000 + " y  "]
+    tokenizer, fast = Tokenizer.from_file(FILE), load_tokenizer(FILE)
+    assert isinstance(fast, WordTokenizer)
     for _ in range(2):
         found = [np.frombuffer(ids, "<u4").tolist() for ids in fast.encode(texts)]
         assert found == [ids_of(tokenizer, text) for text in texts]
@@ -66,3 +68,13 @@ def test_few_sequences_are_left_unfilled():
         total += length
         opened.place(length)
     assert opened.n_made <= 1.01 * total / 2048 + 5
+
+
+def test_a_tokenizer_with_other_rules_gives_its_own_ids(spark, tmp_path):
+    tokenizer = Tokenizer(models.WordLevel({"?": 0, "Big": 1, "big": 2, ".": 3, "...": 4}, "?"))
+    tokenizer.pre_tokenizer = pre_tokenizers.Whitespace()
+    tokenizer.enable_truncation(2)
+    tokenizer.save(str(tmp_path / "words.json"))
+    docs = spark.createDataFrame([(1, "Big big. big... BIG"), (2, None)], "doc_id int, text string")
+    found = {r.doc_id: r.ids for r in pack(docs, str(tmp_path / "words.json"), end_id=9).collect()}
+    assert found == {1: [1, 2, 3, 2, 4, 0, 9], 2: [9]}

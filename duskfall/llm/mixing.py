@@ -34,6 +34,12 @@ def random_odds(seed: int, *keys: Column) -> Column:
     return u / (1 - u)
 
 
+def plainness(text: Column) -> Column:
+    """A preference for plain prose: 1 without symbols, half of it with one in fifty characters."""
+    symbols = F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))
+    return F.coalesce(1 / (1 + 50 * F.try_divide(symbols, F.length(text))), F.lit(1.0))
+
+
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
                    total_share: float = TOTAL_SHARE,
                    most_copies: float = MOST_COPIES) -> DataFrame:

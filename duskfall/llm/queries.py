@@ -76,8 +76,9 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words the mixture takes of every document."""
-    return mixing.mix(_table(spark, folder, "documents"))
+    """How many words the mixture takes of every document; plain prose is preferred."""
+    documents = _table(spark, folder, "documents")
+    return mixing.mix(documents, preference=mixing.plainness(documents["text"]))
 
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:

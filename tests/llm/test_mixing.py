@@ -53,6 +53,17 @@ def test_preferred_documents_are_taken_more_often(spark):
     assert first > 1.8 * last and abs(first + last - 6000) <= 3
 
 
+def test_plain_prose_is_taken_more_often(spark):
+    docs = spark.range(4000).selectExpr(
+        "id AS doc_id", "if(id < 2000, 'a b c d', '# b $ d') AS text", "'s' AS source")
+    mixed = mixing.mix(docs, preference=mixing.plainness(docs["text"]), total_share=0.5)
+    plain = mixed.where("doc_id < 2000").agg({"taken": "sum"}).first()[0]
+    other = mixed.where("doc_id >= 2000").agg({"taken": "sum"}).first()[0]
+    assert other > 0 and plain > 2 * other and abs(plain + other - 8000) <= 4
+    texts = spark.createDataFrame([(None,), ("",), ("plain",)], "text string")
+    assert [r[0] for r in texts.select(mixing.plainness(texts["text"])).collect()] == [1, 1, 1]
+
+
 def test_odd_rows_and_mixture(spark):
     docs = odd_documents(spark)
     rows = mixing.mix(docs).collect()

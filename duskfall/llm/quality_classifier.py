@@ -5,7 +5,7 @@ each document a probability of being good. The documents of a site, and of a sec
 give rates of good documents by grouped sums; a section's rate is shrunk toward its site's, and
 the site's toward the global one, the more the fewer documents there are (empirical Bayes with
 beta priors, whose strength is fitted to how much the groups differ). The final odds are the
-document's, times the odds of its section over the global odds.
+document's, times the odds of its section's other documents over the global odds.
 """
 
 from __future__ import annotations
@@ -69,47 +69,63 @@ def text_probability(features: Column, weights: list[float]) -> Column:
     return 1 / (1 + F.exp(-total))
 
 
-def _shrunk(groups: DataFrame, keys: list[str], prior: Column) -> Column:
-    """Rates of groups moved toward ``prior``. The prior weighs as many documents as fit the
-    spread of the groups' rates: much if they hardly differ, little if they do."""
+def _strength(groups: DataFrame, prior: Column) -> float:
+    """How many documents a prior weighs, fitted to the spread of the groups' rates around it:
+    many if they hardly differ, few if they do."""
     rate = F.col("good") / F.col("n")
     row = groups.withColumn("prior", prior).agg(
         F.sum("n").alias("n"), F.count("*").alias("groups"),
         F.sum(F.col("n") * (rate - F.col("prior")) ** 2).alias("spread"),
         F.sum(F.col("n") * F.col("prior") * (1 - F.col("prior"))).alias("binomial")).first()
     if not row["n"]:
-        return prior
+        return 1.0
     within = row["binomial"] / row["n"]
     between = max((row["spread"] - row["groups"] * within) / row["n"], 1e-6)
-    strength = min(max(within / between - 1, 1.0), 1e4)
-    return (F.col("good") + strength * prior) / (F.col("n") + strength)
+    return min(max(within / between - 1, 1.0), 1e4)
+
+
+def _shrunk(good: Column, n: Column, prior: Column, strength: Column) -> Column:
+    return (good + strength * prior) / (n + strength)
 
 
 def section_rates(scored: DataFrame) -> tuple[float, DataFrame]:
-    """The global rate of good documents and the posterior rate of every section, for rows of
-    ``site``, ``section`` and ``probability``. Null is a site or section like any other."""
+    """The global rate of good documents, and for every section the posterior rates of its site and
+    itself with the counts behind them, for rows of ``site``, ``section`` and ``probability``.
+    Null is a site or section like any other."""
     sections = durable(scored.groupBy("site", "section").agg(
         F.count("*").alias("n"), F.sum("probability").alias("good")))
     total = sections.agg(F.sum("good"), F.sum("n")).first()
     base = total[0] / total[1] if total[1] else 0.5
     sites = sections.groupBy("site").agg(F.sum("n").alias("n"), F.sum("good").alias("good"))
-    sites = sites.withColumn("site_rate", _shrunk(sites, ["site"], F.lit(base)))
-    both = sections.join(sites.select(F.col("site").alias("of"), "site_rate"),
-                         F.col("site").eqNullSafe(F.col("of"))).drop("of")
-    return base, durable(both.withColumn(
-        "section_rate", _shrunk(both, ["site", "section"], F.col("site_rate")))
-        .select("site", "section", "n", "site_rate", "section_rate"))
-
-
-def _with_posterior(rows: DataFrame, base: float, rates: DataFrame) -> DataFrame:
+    sites = sites.select(F.col("site").alias("of"), F.col("n").alias("site_n"),
+                         F.col("good").alias("site_good"),
+                         F.lit(_strength(sites, F.lit(base))).alias("site_strength"))
+    both = durable(sections.join(sites, F.col("site").eqNullSafe(F.col("of"))).drop("of")
+                   .withColumn("site_rate", _shrunk(F.col("site_good"), F.col("site_n"),
+                                                    F.lit(base), F.col("site_strength"))))
+    return base, both.withColumn(
+        "section_strength", F.lit(_strength(both, F.col("site_rate")))).withColumn(
+        "section_rate", _shrunk(F.col("good"), F.col("n"), F.col("site_rate"),
+                                F.col("section_strength")))
+
+
+def with_posterior(rows: DataFrame, base: float, rates: DataFrame) -> DataFrame:
+    """``rows`` with their section's rates and ``posterior``: the odds of a document's text, times
+    those of the other documents of its section over the global odds. Its own text is left out
+    of the rates, so that it counts once."""
     few = rates.limit(FEW_SECTIONS + 1).count() <= FEW_SECTIONS
-    right = rates.withColumnsRenamed({"site": "of_site", "section": "of_section"}).drop("n")
+    right = rates.withColumnsRenamed({"site": "of_site", "section": "of_section"})
     joined = rows.join(F.broadcast(right) if few else right,
                        F.col("site").eqNullSafe(F.col("of_site"))
                        & F.col("section").eqNullSafe(F.col("of_section")), "left")
-    log_odds = (_logit(F.col("probability")) + _logit(F.col("section_rate"))
-                - _logit(F.lit(base)))
-    return joined.drop("of_site", "of_section").withColumn("posterior", 1 / (1 + F.exp(-log_odds)))
+    own = F.col("probability")
+    site = _shrunk(F.col("site_good") - own, F.col("site_n") - 1, F.lit(base),
+                   F.col("site_strength"))
+    section = _shrunk(F.col("good") - own, F.col("n") - 1, site, F.col("section_strength"))
+    log_odds = _logit(own) + _logit(section) - _logit(F.lit(base))
+    return joined.withColumn("posterior", 1 / (1 + F.exp(-log_odds))).drop(
+        "of_site", "of_section", "n", "good", "site_n", "site_good", "site_strength",
+        "section_strength")
 
 
 def _located(docs: DataFrame, site_col: str, section_col: str, text_col: str) -> list[Column]:
@@ -128,7 +144,7 @@ def score(docs: DataFrame, labels: DataFrame, least: float = LEAST_POSTERIOR,
     """
     measured, weights = _fitted(docs, labels, id_col, site_col, section_col, text_col)
     scored = measured.withColumn("probability", text_probability(F.col("features"), weights))
-    return _with_posterior(scored, *section_rates(scored)).select(
+    return with_posterior(scored, *section_rates(scored)).select(
         F.col("id").alias(id_col), "probability", "site_rate", "section_rate", "posterior",
         (F.col("posterior") >= least).alias("kept"))
 
@@ -144,7 +160,7 @@ def keep_good(docs: DataFrame, labels: DataFrame, least: float = LEAST_POSTERIOR
     rows = docs.select(F.struct("*").alias("row"), *_located(docs, *where)).select(
         "row", "site", "section",
         text_probability(_features("measured"), weights).alias("probability"))
-    return _with_posterior(rows, base, rates).where(F.col("posterior") >= least).select("row.*")
+    return with_posterior(rows, base, rates).where(F.col("posterior") >= least).select("row.*")
 
 
 def _fitted(docs: DataFrame, labels: DataFrame, id_col: str, *where: str):

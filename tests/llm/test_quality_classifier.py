@@ -27,6 +27,18 @@ def test_sparse_sites_lean_on_the_global_rate(spark):
     assert 0.05 < found["small"] < 0.45 and 0.55 < found[None] < 0.95
 
 
+def test_a_document_is_no_evidence_for_its_own_section(spark):
+    rows = [("big", "a", 0.9 if i % 2 else 0.1) for i in range(100)] + [("alone", "b", 0.8)]
+    rows += [("pair", "c", 0.7), ("pair", "c", 0.2)]
+    scored = spark.createDataFrame(rows, "site string, section string, probability double")
+    base, rates = quality_classifier.section_rates(scored)
+    found = {(r.site, r.probability): r.posterior
+             for r in quality_classifier.with_posterior(scored, base, rates).collect()}
+    assert abs(found["alone", 0.8] - 0.8) < 1e-9
+    # Each of a pair is judged by the other one.
+    assert found["pair", 0.7] < 0.7 and found["pair", 0.2] > 0.2
+
+
 def test_odd_rows_and_no_labels(spark):
     docs = odd_documents(spark)
     labels = spark.createDataFrame([(0, 1, 0), (10, 1, 0), (12, 0, 0), (13, 0, 0), (13, 1, None),

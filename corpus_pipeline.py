@@ -29,8 +29,8 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mixture of sources takes them."""
-    return mixing.mixture(docs)
+    """Documents as often as the mixture of sources takes them; plain prose is preferred."""
+    return mixing.mixture(docs, preference=mixing.plainness(docs["text"]))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

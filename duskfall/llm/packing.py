@@ -12,7 +12,7 @@ import json
 import os
 import re
 import zlib
-from collections import ChainMap, defaultdict
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,10 +26,12 @@ from duskfall.llm.words import give_memory_back
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
-CACHED_PARTS = 400_000
+CACHED_PARTS = 200_000
+MET_PLACES = 1 << 21
 BEFORE_PUNCTUATION = re.compile(rb"(?<=[a-z])(?=[.,!*$%&#])")
 PARTITION_SEQUENCES = 2**33
-GROUP_BYTES = 1 << 19
+GROUP_BYTES = 1 << 18
+PARTS_AT_ONCE = 4096
 # The rules of tokenizers whose words can be encoded one by one, as their files state them.
 WORD_NORMALIZER = {"type": "Sequence", "normalizers": [
     {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
@@ -56,13 +58,23 @@ class WordTokenizer:
 
     Such a tokenizer ignores case and white space, and no token reaches over a space or from a
     letter into punctuation. So a text's ids are those of its parts in order, and the ids of
-    a part are remembered. Parts that are new to a group of texts are encoded together. A long
+    a part that comes again are remembered. Parts that are new to a group of texts are encoded together. A long
     text goes through in several groups, so memory doesn't follow its length.
     """
 
     def __init__(self, tokenizer):
         self.tokenizer = tokenizer
         self.known: dict[bytes, bytes] = {}
+        self.met = bytearray(MET_PLACES)
+
+    def _remember(self, ids: dict[bytes, bytes]) -> None:
+        """Keep the parts that were new before too; most parts that occur once never come again."""
+        for part, found in ids.items():
+            place = hash(part) % MET_PLACES
+            if self.met[place]:
+                self.known[part] = found
+            else:
+                self.met[place] = 1
 
     def _ids(self, parts: list[bytes]) -> dict[bytes, bytes]:
         words = [part.decode() for part in parts]
@@ -80,14 +92,15 @@ class WordTokenizer:
         for group in _groups(texts):
             split = [data.split(b" ") for _, data in group]
             new = list({part for parts in split for part in parts if part not in self.known})
-            ids = self._ids(new) if new else {}
-            if len(self.known) < CACHED_PARTS:
-                self.known |= ids
-                ids = self.known
-            else:
-                ids = ChainMap(ids, self.known) if ids else self.known
+            ids: dict[bytes, bytes] = {}
+            for at in range(0, len(new), PARTS_AT_ONCE):
+                ids |= self._ids(new[at:at + PARTS_AT_ONCE])
+            known = self.known
             for (number, _), parts in zip(group, split, strict=True):
-                out[number].append(b"".join([ids[part] for part in parts]))
+                out[number].append(b"".join(
+                    [known[part] if part in known else ids[part] for part in parts]))
+            if len(self.known) < CACHED_PARTS:
+                self._remember(ids)
         return [b"".join(found) for found in out]
 
 

@@ -14,6 +14,7 @@ import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -22,13 +23,20 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from duskfall.llm.merging import MOST_SYMBOLS, Merges, split_ids
 from duskfall.llm.words import give_memory_back
 
 SEQUENCE_TOKENS = 2048
 OPEN_SEQUENCES = 1024
-CACHED_PARTS = 200_000
+CACHED_PARTS = 50_000
 MET_PLACES = 1 << 21
-BEFORE_PUNCTUATION = re.compile(rb"(?<=[a-z])(?=[.,!*$%&#])")
+AFTER_LETTER = re.compile(rb"[.,!*$%&#](?<=[a-z].)")
+# Words of the letters A to Z and of Latin-1, in UTF-8.
+LATIN_WORD = re.compile(rb"(?:[a-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf]){1,%d}" % (MOST_SYMBOLS // 2)).fullmatch
+LATIN_BYTES = [*range(97, 123), 0xC3, *range(0x9F, 0xB7), *range(0xB8, 0xC0)]
+# Byte-level vocabularies write the bytes that are no visible Latin-1 character as others from U+0100.
+BYTE_SIGNS = {byte: chr(256 + i) for i, byte in enumerate(
+    [*range(33), *range(127, 161), 173])}
 PARTITION_SEQUENCES = 2**33
 GROUP_BYTES = 1 << 18
 PARTS_AT_ONCE = 4096
@@ -58,12 +66,14 @@ class WordTokenizer:
 
     Such a tokenizer ignores case and white space, and no token reaches over a space or from a
     letter into punctuation. So a text's ids are those of its parts in order, and the ids of
-    a part that comes again are remembered. Parts that are new to a group of texts are encoded together. A long
+    a part that comes again are remembered. Of the parts that are new to a group of texts, short
+    words of Latin letters are merged together and the tokenizer encodes the others. A long
     text goes through in several groups, so memory doesn't follow its length.
     """
 
-    def __init__(self, tokenizer):
+    def __init__(self, tokenizer, merges: tuple[np.ndarray, Merges]):
         self.tokenizer = tokenizer
+        self.letters, self.merges = merges
         self.known: dict[bytes, bytes] = {}
         self.met = bytearray(MET_PLACES)
 
@@ -87,23 +97,61 @@ class WordTokenizer:
         return {part: data[4 * low:4 * high]
                 for part, low, high in zip(parts, [0, *ends[:-1]], ends, strict=True)}
 
+    def _word_ids(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """The ids of words that ``LATIN_WORD`` accepts."""
+        if not words:
+            return {}
+        words.sort(key=len)
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        data = np.frombuffer(b"\n".join([*words, b""]), dtype=np.uint8)
+        large = (data[1:] < 0xA0) & (data[:-1] == 0xC3) & (data[1:] != 0x9F)
+        data = data + 32 * np.append(False, large).astype(np.uint8)
+        symbols, last = self.letters[0][data], np.cumsum(sizes + 1) - 2
+        symbols[last] = self.letters[1][data[last]]
+        return dict(zip(words, split_ids(*self.merges.apply(symbols, sizes)), strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         out: list[list[bytes]] = [[] for _ in texts]
         for group in _groups(texts):
             split = [data.split(b" ") for _, data in group]
-            new = list({part for parts in split for part in parts if part not in self.known})
-            ids: dict[bytes, bytes] = {}
-            for at in range(0, len(new), PARTS_AT_ONCE):
-                ids |= self._ids(new[at:at + PARTS_AT_ONCE])
-            known = self.known
+            new = set().union(*split).difference(self.known)
+            words = [part for part in new if LATIN_WORD(part)]
+            others = list(new.difference(words))
+            ids = self._word_ids(words)
+            for at in range(0, len(others), PARTS_AT_ONCE):
+                ids |= self._ids(others[at:at + PARTS_AT_ONCE])
+            self.known |= ids
             for (number, _), parts in zip(group, split, strict=True):
-                out[number].append(b"".join(
-                    [known[part] if part in known else ids[part] for part in parts]))
+                out[number].append(b"".join(map(self.known.__getitem__, parts)))
+            for part in ids:
+                del self.known[part]
             if len(self.known) < CACHED_PARTS:
                 self._remember(ids)
         return [b"".join(found) for found in out]
 
 
+@cache
+def _word_merges(path: str) -> tuple[np.ndarray, Merges] | None:
+    """For every byte the symbol of a letter inside of a word and at its end, and the pairs that
+    merge; nothing if the tokenizer's words don't follow from these alone."""
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    vocabulary, end = model["vocab"], model["end_of_word_suffix"] or ""
+    if model["type"] != "BPE" or any(model[name] for name in (
+            "dropout", "continuing_subword_prefix", "ignore_merges")):
+        return None
+    letters = np.zeros((2, 256), dtype=np.int32)
+    for byte in LATIN_BYTES:
+        sign = BYTE_SIGNS.get(byte, chr(byte))
+        if not {sign, sign + end} <= vocabulary.keys():
+            return None
+        letters[:, byte] = vocabulary[sign], vocabulary[sign + end]
+    pairs = [pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"]]
+    rows = np.array([(vocabulary[left], vocabulary[right], vocabulary[left + right], rank)
+                     for rank, (left, right) in enumerate(pairs)], dtype=np.int64).reshape(-1, 4)
+    return letters, Merges(*rows.T, edge=max(vocabulary.values()) + 1)
+
+
 def splits_words(tokenizer) -> bool:
     """Whether a tokenizer treats case, spaces and words as ``WordTokenizer`` relies on."""
     rules = [part and json.loads(part.__getstate__())
@@ -118,7 +166,8 @@ def load_tokenizer(path: str) -> WordTokenizer | WholeTextTokenizer:
     tokenizer = Tokenizer.from_file(path)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return (WordTokenizer if splits_words(tokenizer) else WholeTextTokenizer)(tokenizer)
+    merges = _word_merges(path) if splits_words(tokenizer) else None
+    return WordTokenizer(tokenizer, merges) if merges else WholeTextTokenizer(tokenizer)
 
 
 def _groups(texts: list[str]) -> Iterator[list[tuple[int, bytes]]]:
@@ -145,7 +194,7 @@ def _prepared(text: str) -> bytes:
     data = text.encode().replace(b"\n", b" ")
     if b"<|" not in data:  # special tokens are written with <| and in lower case
         data = data.lower()
-    return BEFORE_PUNCTUATION.sub(b" ", data)
+    return AFTER_LETTER.sub(rb" \g<0>", data)
 
 
 class OpenSequences:

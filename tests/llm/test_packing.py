@@ -78,3 +78,9 @@ def test_a_tokenizer_with_other_rules_gives_its_own_ids(spark, tmp_path):
     docs = spark.createDataFrame([(1, "Big big. big... BIG"), (2, None)], "doc_id int, text string")
     found = {r.doc_id: r.ids for r in pack(docs, str(tmp_path / "words.json"), end_id=9).collect()}
     assert found == {1: [1, 2, 3, 2, 4, 0, 9], 2: [9]}
+
+
+def test_new_latin_words_are_merged_without_the_tokenizer():
+    fast, text = load_tokenizer(FILE), "Neverheardof wordsé Élan straße ÀÉÎ x thestththe"
+    expected, fast.tokenizer = ids_of(fast.tokenizer, text), None
+    assert np.frombuffer(fast.encode([text])[0], "<u4").tolist() == expected

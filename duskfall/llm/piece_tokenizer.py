@@ -3,8 +3,9 @@
 A text starts as single characters. An agenda holds every adjacent pair that forms a piece; the
 pair of the best score merges first, the leftmost of equals, until none is left. No merge reaches
 over a place that no piece spans, so texts are cut there and the ids of short parts are remembered.
-Every part that a task meets for the first time is also encoded by the sentencepiece library, a
-batch at a time, and a difference is an error.
+The short parts that are new in a batch of texts are merged together. Every part that a task meets for
+the first time is also encoded by the sentencepiece library, a batch at a time, and a difference is
+an error.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from array import array
 from collections.abc import Iterator
 from functools import cache
 from heapq import heapify, heappop, heappush
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from duskfall.llm.merging import MOST_SYMBOLS, Merges, split_ids
 from duskfall.llm.words import portions
 
 SPACE = "▁"  # how vocabularies write a space
@@ -60,7 +63,20 @@ class Vocabulary(dict):
                       for piece, rank in self.ranks.items()}
         self.bytes = [model.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self.parts = re.compile(self._part_pattern(), re.DOTALL)
-        self.new: list[tuple[str, list[int]]] = []  # texts and the ids to be expected
+        self.characters, self.merges = self._merges()
+        self.new: list[tuple[str, bytes]] = []  # texts and the ids to be expected
+
+    def _merges(self) -> tuple[np.ndarray, Merges]:
+        """The id of each character, -1 for those without one, and the pairs of ids that merge."""
+        alone = {ord(piece): i for piece, i in self.pieces.items() if len(piece) == 1}
+        characters = np.full(max(alone, default=0) + 2, -1, dtype=np.int32)
+        characters[list(alone)] = list(alone.values())
+        find = self.pieces.get
+        rows = [(left, right, self.pieces[piece], rank) for piece, rank in self.ranks.items()
+                for i in range(1, len(piece))
+                if (left := find(piece[:i])) is not None and (right := find(piece[i:])) is not None]
+        return characters, Merges(*np.array(rows, dtype=np.int64).reshape(-1, 4).T,
+                                  edge=self.library.get_piece_size())
 
     def _part_pattern(self) -> str:
         """Parts of a text that no merge connects, by the pairs of characters that pieces hold."""
@@ -75,12 +91,11 @@ class Vocabulary(dict):
         return rf"{word}| *[^ {alone}]+|[^ ]| +" if alone else rf"{word}| *[^ ]+| +"
 
     def __missing__(self, part: str) -> bytes:
-        found = self.merge(part)
+        ids = array("i", self.merge(part)).tobytes()
         if part.startswith(self.prefix) and part != self.prefix:
-            self.new.append((part[len(self.prefix):], found))
+            self.new.append((part[len(self.prefix):], ids))
         else:
-            self.new.append((part, self.merge(self.prefix + part)))
-        ids = array("i", found).tobytes()
+            self.new.append((part, array("i", self.merge(self.prefix + part)).tobytes()))
         if len(self) < CACHED_PARTS and len(part) <= CACHED_CHARACTERS:
             self[part] = ids
         return ids
@@ -137,18 +152,52 @@ class Vocabulary(dict):
                 heappush(agenda, order + (left << LENGTH_BITS))
         return filter(None, symbols)
 
+    def _split(self, text: str) -> list[str]:
+        return self.parts.findall(self.prefix + text.replace(SPACE, " ")) if text else []
+
     def encode(self, text: str) -> bytes:
-        if not text:
-            return b""
-        parts = self.parts.findall(self.prefix + text.replace(SPACE, " "))
-        return b"".join(map(self.__getitem__, parts))
+        return b"".join(map(self.__getitem__, self._split(text)))
+
+    def encode_all(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text, checked against the library."""
+        split = [self._split(text) for text in texts]
+        new = self._merge_together(set().union(*split).difference(self))
+        room = CACHED_PARTS - len(self)
+        self.update(new)
+        found = [b"".join(map(self.__getitem__, parts)) for parts in split]
+        for part in list(new)[max(0, room):]:
+            del self[part]
+        self.check_new()
+        return found
+
+    def _merge_together(self, parts: set[str]) -> dict[str, bytes]:
+        """The ids of the parts that are short and of known characters only."""
+        prefix, size = self.prefix, len(self.prefix)
+        parts = [part for part in parts if len(part) < MOST_SYMBOLS]
+        inner = [part for part in parts if not part.startswith(prefix) or part == prefix]
+        words = sorted({*parts, *[prefix + part for part in inner]}, key=len)
+        if not words:
+            return {}
+        sizes = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
+        codes = np.frombuffer("\n".join([*words, ""]).encode("utf-32-le"), "<u4")
+        symbols = self.characters[np.minimum(codes, len(self.characters) - 1)]
+        ends = np.cumsum(sizes + 1)
+        symbols[ends - 1] = 0
+        known = np.minimum.reduceat(symbols, ends - sizes - 1) >= 0
+        ids = split_ids(*self.merges.apply(symbols[np.repeat(known, sizes + 1)], sizes[known]))
+        merged = dict(zip(compress(words, known.tolist()), ids, strict=True))
+        self.new += [(word[size:], ids) for word, ids in merged.items()
+                     if word.startswith(prefix) and word != prefix]
+        for part in {*words}.difference(parts):
+            merged.pop(part, None)
+        return merged
 
     def check_new(self) -> None:
         """Encode what is new since the last call with the library, and compare."""
         new, self.new = self.new, []
         found = self.library.encode([text for text, _ in new], num_threads=1)
         for (text, ids), expected in zip(new, found, strict=True):
-            if ids != expected:
+            if ids != array("i", expected).tobytes():
                 raise ValueError(f"the sentencepiece library encodes {text[:80]!r} otherwise")
 
 
@@ -173,8 +222,7 @@ def encode(text: Column, vocabulary_file: str | None = None) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         vocabulary, lists = _vocabulary(path), []
         for part in portions(texts):
-            lists += [vocabulary.encode(text.decode()) for text in part]
-            vocabulary.check_new()
+            lists += vocabulary.encode_all([text.decode() for text in part])
         ends = np.cumsum([0, *(len(ids) // 4 for ids in lists)])
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]),
                                        [None, pa.py_buffer(b"".join(lists))])

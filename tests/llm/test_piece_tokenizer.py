@@ -1,5 +1,6 @@
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
@@ -59,3 +60,11 @@ def test_any_ids_decode_as_in_the_library(spark, library):
         "ids", T.decode(F.col("ids")).alias("text")).collect()
     for row in found:
         assert row.text == (library.decode(row.ids) if row.ids else "")
+
+
+def test_new_short_parts_are_merged_together(library, monkeypatch):
+    vocabulary = T.Vocabulary(T.default_vocabulary())
+    texts = ["Neverheardof words, élan thestththe", "", " "]
+    monkeypatch.setattr(vocabulary, "merge", None)
+    found = [np.frombuffer(ids, "<i4").tolist() for ids in vocabulary.encode_all(texts)]
+    assert found == [library.encode(text) for text in texts]

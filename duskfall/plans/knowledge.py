@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from duskfall.operators.ordering import position
 
+EVENTS_A_TASK = 40_000  # every event becomes a row for each player who saw it
 TOLD = ("role string, player_id string, target_id string, elected_player_id string, "
         "eliminated_player_id string")
 
@@ -45,8 +46,12 @@ def decision_contexts(positioned: DataFrame, events: DataFrame) -> DataFrame:
         "episode_id", F.col("actor_id").alias("viewer"), F.col("action_position").alias("at"),
         F.lit(0).alias("is_event"), F.lit(False).alias("is_chat"),
         F.col("target_id").alias("player"), "step_index", "seat_index")
-    # Both windows use this partitioning. An event at an action's own position comes after it.
-    rows = seen.unionByName(acts, allowMissingColumns=True).repartition("episode_id", "viewer")
+    # Both windows use this partitioning. An event at an action's own position comes after it. These
+    # rows are many times larger in memory than in a shuffle, by whose size Spark would join
+    # partitions, so their number is fixed and follows the number of events.
+    tasks = 1 + events.count() // EVENTS_A_TASK
+    rows = seen.unionByName(acts, allowMissingColumns=True).repartition(
+        tasks, "episode_id", "viewer")
     about = Window.partitionBy("episode_id", "viewer", "player").orderBy("at", "is_event")
     before = Window.partitionBy("episode_id", "viewer").orderBy("at", "is_event")
     tells = F.col("role").isNotNull()

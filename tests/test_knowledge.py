@@ -4,8 +4,9 @@ import json
 from collections import defaultdict
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
-from duskfall.plans import timeline
+from duskfall.plans import knowledge, timeline
 from duskfall.plans.knowledge import decision_contexts
 
 
@@ -45,6 +46,16 @@ def test_given_games(spark, data_dir):
     assert measures(found) == by_hand(positioned.collect(), events.collect())
 
 
+def test_more_events_are_dealt_to_more_tasks(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(knowledge, "EVENTS_A_TASK", 100)
+    events = spark.read.parquet(f"{data_dir}/sf0.001/game_events.parquet")
+    actions = spark.read.parquet(f"{data_dir}/sf0.001/game_actions.parquet")
+    positioned = timeline.match_telemetry(actions, timeline.event_fields(events))
+    found = decision_contexts(positioned, events).withColumn("task", F.spark_partition_id())
+    assert found.select("task").distinct().count() > 2
+    assert measures(found.collect()) == by_hand(positioned.collect(), events.collect())
+
+
 def test_unknown_actors_private_events_and_changed_roles(spark):
     tell = lambda at, role, public, to, name="inspect_result": Row(  # made-up events
         episode_id=1, batch_index=at, entry_index=0, event_name=name, data_type="dict", public=public,

@@ -221,7 +221,7 @@ def encode(text: Column, vocabulary_file: str | None = None) -> Column:
 
     def run(texts: pa.Array) -> pa.Array:
         vocabulary, lists = _vocabulary(path), []
-        for part in portions(texts):
+        for part in portions(texts, 1 << 20):
             lists += vocabulary.encode_all([text.decode() for text in part])
         ends = np.cumsum([0, *(len(ids) // 4 for ids in lists)])
         values = pa.Array.from_buffers(pa.int32(), int(ends[-1]),

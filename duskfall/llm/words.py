@@ -20,7 +20,7 @@ LETTER = np.random.default_rng(20_240_229).integers(0, 2**64, 256, dtype=np.uint
 LETTER_ANY_CASE = LETTER.copy()
 LETTER_ANY_CASE[65:91] = LETTER[97:123]
 BASE = 0x9E3779B97F4A7C15
-WINDOW = 1 << 18
+WINDOW = 1 << 16
 
 
 @cache
@@ -31,7 +31,7 @@ def _powers(base: int, size: int) -> np.ndarray:
 
 
 def _power_table(base: int, size: int) -> np.ndarray:
-    return _powers(base % 2**64, 1 << max(size, 2 * WINDOW).bit_length())
+    return _powers(base % 2**64, 1 << (max(size, WINDOW) - 1).bit_length())
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -99,7 +99,7 @@ def give_memory_back() -> None:
         trim(0)
 
 
-def portions(texts: pa.Array, limit: int = 1 << 20) -> Iterator[list[bytes]]:
+def portions(texts: pa.Array, limit: int = 1 << 18) -> Iterator[list[bytes]]:
     """The texts in order as UTF-8 (null: empty), in lists of about ``limit`` bytes. After the
     last one, freed memory goes back to the system."""
     part, size = [], 0

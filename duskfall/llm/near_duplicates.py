@@ -122,7 +122,14 @@ def _full_set(size: int):
         return pa.StructArray.from_arrays(
             [pa.array(keys, pa.int64()), pa.array(sets, pa.list_(pa.int32()))],
             names=["key", "shingles"])
-    return F.arrow_udf(run, "struct<key: bigint, shingles: array<int>>")
+    # If Spark took it for deterministic, a join by key would add a filter that hashes all texts again.
+    return F.arrow_udf(run, "struct<key: bigint, shingles: array<int>>").asNondeterministic()
+
+
+def _full_sets(texts: DataFrame, sizes: DataFrame, shingle_words: int) -> DataFrame:
+    """``key``, ``shingles`` and ``n`` of the sets whose ``key`` and ``n`` are in ``sizes``."""
+    return (texts.select(_full_set(shingle_words)("text").alias("set")).select("set.*")
+            .join(sizes, "key").dropDuplicates(["key"]))
 
 
 def differing_bits(one: str, other: str) -> Column:
@@ -186,8 +193,7 @@ def _links(documents: DataFrame, sketched: DataFrame, size: int, least_percent:
     few = ids.count() <= FEW_IDS
     texts = documents.join(F.broadcast(ids) if few else ids,
                            F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = durable(texts.select(_full_set(size)("text").alias("set")).select("set.*")
-                   .join(about.select("key", "n"), "key").dropDuplicates(["key"]), rows_per_batch=1000)
+    sets = durable(_full_sets(texts, about.select("key", "n"), size), rows_per_batch=1000)
 
     near = durable(shared.where("key <> first").select(F.col("key").alias("a"),
                                                        F.col("first").alias("b")).distinct()

@@ -116,3 +116,15 @@ def test_components_of_a_path_and_a_star(spark):
     links = spark.createDataFrame(path + star, "a bigint, b bigint")
     found = {r.node: r.component for r in connected_components(links).collect()}
     assert found == {**{i: 0 for i in range(41)}, **{i: 100 for i in range(100, 130)}}
+
+
+def test_full_sets_are_hashed_once_and_only_of_the_wanted_texts(spark):
+    docs = spark.createDataFrame([(i, sentence(i, 20)) for i in range(6)], "id bigint, text string")
+    texts = docs.join(docs.where("id < 2").select("id"), "id", "left_semi")
+    sizes = spark.createDataFrame([(near_duplicates.set_key(one), len(one)) for one in
+                                   near_duplicates.shingle_sets([sentence(1, 20).encode()], 5)],
+                                  "key bigint, n bigint")
+    sets = near_duplicates._full_sets(texts, sizes, 5)
+    plan = sets._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ArrowEvalPython") == 1
+    assert [(r.n, len(r.shingles)) for r in sets.collect()] == [(16, 16)]

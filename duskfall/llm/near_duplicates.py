@@ -127,7 +127,7 @@ def _full_set(size: int):
 
 
 def _full_sets(texts: DataFrame, sizes: DataFrame, shingle_words: int) -> DataFrame:
-    """``key``, ``shingles`` and ``n`` of the sets whose ``key`` and ``n`` are in ``sizes``."""
+    """``shingles`` of the sets whose ``key`` is in ``sizes``, with the columns of ``sizes``."""
     return (texts.select(_full_set(shingle_words)("text").alias("set")).select("set.*")
             .join(sizes, "key").dropDuplicates(["key"]))
 
@@ -189,11 +189,11 @@ def _links(documents: DataFrame, sketched: DataFrame, size: int, least_percent:
     other = about.select(F.col("key").alias("b"), F.col("odd").alias("bodd"))
     most = most_differing_bits(least_percent)
 
-    ids = about.select(F.col("id").alias("wanted")).distinct()
+    ids = about.select(F.col("id").alias("wanted"))
     few = ids.count() <= FEW_IDS
     texts = documents.join(F.broadcast(ids) if few else ids,
                            F.col("id").eqNullSafe(F.col("wanted")), "left_semi")
-    sets = durable(_full_sets(texts, about.select("key", "n"), size), rows_per_batch=1000)
+    sets = durable(_full_sets(texts, about.select("key", "n", "odd"), size), rows_per_batch=1000)
 
     near = durable(shared.where("key <> first").select(F.col("key").alias("a"),
                                                        F.col("first").alias("b")).distinct()
@@ -205,8 +205,7 @@ def _links(documents: DataFrame, sketched: DataFrame, size: int, least_percent:
     sketches = about.select("key", "odd")
     regions = _regions(near.select("a", "b").union(links), shared.select("band", "key"), sketches,
                        most)
-    return links.union(_links_across(regions, connected_components(links), sketches, sets,
-                                     least_percent))
+    return links.union(_links_across(regions, connected_components(links), sets, least_percent))
 
 
 def _regions(near: DataFrame, bands: DataFrame, sketches: DataFrame, most: int) -> DataFrame:
@@ -219,13 +218,13 @@ def _regions(near: DataFrame, bands: DataFrame, sketches: DataFrame, most: int)
     placed = (bands.withColumnRenamed("band", "place")
               .join(found.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
-    met = durable(_joined(placed, sketches, _compare(most)))
+    met = _joined(placed, sketches, _compare(most))
     return connected_components(found.select(F.col("node").alias("a"), F.col("component").alias("b"))
                                 .union(met))
 
 
-def _links_across(regions: DataFrame, components: DataFrame, sketches: DataFrame,
-                  sets: DataFrame, least_percent: int) -> DataFrame:
+def _links_across(regions: DataFrame, components: DataFrame, sets: DataFrame,
+                  least_percent: int) -> DataFrame:
     """Links between the components of a region.
 
     All sets outside a region's largest component are compared with all of the region, as blocks
@@ -233,9 +232,8 @@ def _links_across(regions: DataFrame, components: DataFrame, sketches: DataFrame
     placed = (regions.select(F.col("node").alias("key"), F.col("component").alias("place"))
               .join(components.withColumnRenamed("node", "key"), "key", "left")
               .withColumn("component", F.coalesce("component", "key")))
-    details = sketches.join(sets.withColumnRenamed("n", "size"), "key")
-    return durable(_joined(placed, details, _compare(most_differing_bits(least_percent),
-                                                     least_percent)), rows_per_batch=32)
+    return _joined(placed, sets.withColumnRenamed("n", "size"),
+                   _compare(most_differing_bits(least_percent), least_percent))
 
 
 def _joined(placed: DataFrame, details: DataFrame, compare) -> DataFrame:
@@ -244,6 +242,7 @@ def _joined(placed: DataFrame, details: DataFrame, compare) -> DataFrame:
 
     The blocks of a place are dealt into groups of about ``GROUP``, and what is compared with them
     goes to each group, so that many tasks share a large place."""
+    placed = durable(placed)
     parts = placed.groupBy("place", "component").agg(F.count("*").alias("n"))
     largest = parts.groupBy("place").agg(
         F.max(F.struct("n", "component"))["component"].alias("largest"), F.sum("n").alias("n"),
@@ -319,7 +318,8 @@ def _grouped(docs: DataFrame, shingle_words: int, least_percent: int, id_col: st
     sketched = durable(documents.select("id", F.xxhash64("text").alias("mark"),
                                         _sketch(shingle_words)("text").alias("sketch"))
                        .select("id", "mark", "sketch.*"), rows_per_batch=1000)
-    groups = connected_components(_links(documents, sketched, shingle_words, least_percent))
+    groups = connected_components(_links(documents, sketched, shingle_words, least_percent),
+                                  rows_per_batch=32)
     return (sketched.select("id", "mark", "n", "key")
             .join(groups.withColumnRenamed("node", "key"), "key", "left")
             .select("id", "mark", "n", F.coalesce("component", "key").alias("component")))

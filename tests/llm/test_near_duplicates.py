@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from duskfall.llm import near_duplicates
+from duskfall.llm import components, near_duplicates
 from duskfall.llm.components import connected_components
 from tests.llm.tables import no_documents, odd_documents, sentence
 
@@ -128,3 +128,30 @@ def test_full_sets_are_hashed_once_and_only_of_the_wanted_texts(spark):
     plan = sets._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
     assert [(r.n, len(r.shingles)) for r in sets.collect()] == [(16, 16)]
+
+
+@pytest.mark.parametrize("links_per_partition", [7, 200_000])
+def test_components_within_and_across_partitions(spark, monkeypatch, links_per_partition):
+    monkeypatch.setattr(components, "LINKS_PER_PARTITION", links_per_partition)
+    rng = np.random.default_rng(3)
+    pairs = [(int(a), int(b)) for a, b in rng.integers(-60, 60, (70, 2))] + [(None, 1), (99, 99)]
+    lowest = {node: node for pair in pairs[:70] if pair[0] != pair[1] for node in pair}
+    for _ in lowest:
+        for a, b in pairs[:70]:
+            if a != b:
+                lowest[a] = lowest[b] = min(lowest[a], lowest[b])
+    links = spark.createDataFrame(pairs * 2, "a bigint, b bigint").repartition(6)
+    found = connected_components(links).collect()
+    assert sorted(map(tuple, found)) == sorted(lowest.items())
+
+
+def test_few_links_take_few_jobs(spark):
+    """What the driver keeps of jobs and plans must not grow with the length of paths."""
+    links = spark.createDataFrame([(i, i + 1) for i in range(300)], "a bigint, b bigint")
+    spark.sparkContext.setJobGroup("components", "a long path")
+    try:
+        assert connected_components(links).where("component <> 0").count() == 0
+        jobs = spark.sparkContext.statusTracker().getJobIdsForGroup("components")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(jobs) <= 8
